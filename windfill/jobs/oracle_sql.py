@@ -335,3 +335,29 @@ t AS (SELECT *, DATE '2024-01-02' + (7 * ((d - DATE '2024-01-02') // 7))::INTEGE
 SELECT ws AS window_start, least(ws + 6, DATE '2024-12-31') AS window_end,
        (row_number() OVER (PARTITION BY ws ORDER BY published_at, pub_seq) - 1)::BIGINT AS resp_row, pub_seq
 FROM t"""
+
+STREAM_INGEST_SHARE_FLOAT_SQL = f"""
+WITH f AS (SELECT *, {valid_date('float_date')} AS d FROM unlock_feed),
+t AS (SELECT *, DATE '2019-01-01' + (7 * ((d - DATE '2019-01-01') // 7))::INTEGER AS ws FROM f
+      WHERE d BETWEEN DATE '2019-01-01' AND DATE '2024-12-31')
+SELECT ws AS window_start, least(ws + 6, DATE '2024-12-31') AS window_end, pub_seq,
+       ts_code, ann_date, float_date, holder_name, share_type, float_share, float_ratio
+FROM t QUALIFY row_number() OVER (PARTITION BY ws, {UNLOCK_KEY} ORDER BY published_at DESC, pub_seq DESC) = 1"""
+
+STREAM_INGEST_STK_MANAGERS_SQL = f"""
+WITH f AS (SELECT *, {valid_date('ann_date')} AS d FROM appointment_feed),
+t AS (SELECT *, greatest(date_trunc('month', d)::DATE, DATE '2019-01-01') AS ws FROM f
+      WHERE d BETWEEN DATE '2019-01-01' AND DATE '2024-12-31')
+SELECT ws AS window_start, least(last_day(d), DATE '2024-12-31') AS window_end, pub_seq,
+       ts_code, ann_date, name, title, begin_date, end_date, gender
+FROM t QUALIFY row_number() OVER (PARTITION BY ws, {MANAGER_KEY} ORDER BY published_at DESC, pub_seq DESC) = 1"""
+
+STREAM_CONSOLIDATE_SHARE_FLOAT_SQL = f"""
+SELECT ts_code, float_date, holder_name, share_type, ann_date, float_share, float_ratio, published_at, pub_seq
+FROM unlock_feed WHERE {valid_date('float_date')} IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY {UNLOCK_KEY} ORDER BY published_at DESC, pub_seq DESC) = 1"""
+
+STREAM_CONSOLIDATE_STK_MANAGERS_SQL = f"""
+SELECT ts_code, ann_date, name, title, begin_date, end_date, gender, resume, published_at, pub_seq
+FROM appointment_feed WHERE {valid_date('ann_date')} IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY {MANAGER_KEY} ORDER BY published_at DESC, pub_seq DESC) = 1"""

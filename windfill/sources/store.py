@@ -85,6 +85,10 @@ class Store:
         own = self.path("manifest")
         if session.exists(self.spark, own):
             frames.append(self.spark.read.schema(MANIFEST).parquet(own))
+        batches = self.path("manifest_batches")
+        if session.exists(self.spark, batches):
+            sch = T.StructType(MANIFEST.fields + [T.StructField("batch_id", T.LongType(), True)])
+            frames.append(self.spark.read.schema(sch).parquet(batches).drop("batch_id"))
         if not frames:
             return self.spark.createDataFrame([], MANIFEST)
         out = frames[0]
@@ -98,28 +102,46 @@ class Store:
             self.path("manifest")
         )
 
+    def put_batch(self, dataset: str, rows: DataFrame, entries: DataFrame, batch_id: int) -> None:
+        """Store one stream batch: its rows under run ``batch_id`` and then its manifest
+        entries. Both overwrite what an earlier attempt of the same batch wrote, so a replayed
+        batch adds nothing."""
+        sch = own_raw_schema(dataset)
+        cols = [(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                for f in sch.fields if f.name != "run_id"]
+        rows.select(*cols).write.mode("overwrite").parquet(self.path("raw", dataset, f"run_id={batch_id}"))
+        entries.select(*[F.col(f.name).cast(f.dataType) for f in MANIFEST.fields]).write.mode("overwrite").parquet(
+            self.path("manifest_batches", f"batch_id={batch_id}")
+        )
+
     # -- curated tables ----------------------------------------------------------------------
     def _curated_log(self) -> DataFrame | None:
         p = self.path("curated_log")
         return self.spark.read.schema(CURATED_LOG).parquet(p) if session.exists(self.spark, p) else None
 
-    def curated_version(self, dataset: str) -> int | None:
-        """The published version of ``dataset``'s current table, if any."""
+    def curated_version(self, dataset: str, before: int | None = None) -> int | None:
+        """The published version of ``dataset``'s current table, if any; with ``before``, the
+        latest published version older than that one."""
         log = self._curated_log()
         if log is None:
             return None
-        row = log.where((F.col("dataset") == dataset) & F.col("published")).agg(F.max("version")).first()
+        cond = (F.col("dataset") == dataset) & F.col("published")
+        if before is not None:
+            cond = cond & (F.col("version") < before)
+        row = log.where(cond).agg(F.max("version")).first()
         return None if row is None or row[0] is None else int(row[0])
 
-    def curated(self, dataset: str, sch: T.StructType | None = None) -> DataFrame | None:
+    def curated(self, dataset: str, sch: T.StructType | None = None, before: int | None = None) -> DataFrame | None:
         """The current table of ``dataset``, or None when nothing was published."""
-        v = self.curated_version(dataset)
+        v = self.curated_version(dataset, before)
         if v is None:
             return None
         reader = self.spark.read.schema(sch) if sch is not None else self.spark.read
         return reader.parquet(self.path("curated", dataset, f"v={v}"))
 
-    def replace_curated(self, dataset: str, rows: DataFrame, *, skip_empty: bool = False) -> int:
+    def replace_curated(
+        self, dataset: str, rows: DataFrame, *, skip_empty: bool = False, version: int | None = None
+    ) -> int:
         """Write ``rows`` as a new version of the current table and return the row count.
 
         Each call writes a new version folder, so a job may read the current table while it
@@ -127,9 +149,10 @@ class Store:
         ``skip_empty`` an empty result is kept as an unpublished version and the previous
         table stays current.
         """
-        log = self._curated_log()
-        last = None if log is None else log.where(F.col("dataset") == dataset).agg(F.max("version")).first()[0]
-        version = 0 if last is None else int(last) + 1
+        if version is None:
+            log = self._curated_log()
+            last = None if log is None else log.where(F.col("dataset") == dataset).agg(F.max("version")).first()[0]
+            version = 0 if last is None else int(last) + 1
         obs = Observation(f"curated_{dataset}_{version}")
         rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
             self.path("curated", dataset, f"v={version}")
