@@ -361,3 +361,63 @@ STREAM_CONSOLIDATE_STK_MANAGERS_SQL = f"""
 SELECT ts_code, ann_date, name, title, begin_date, end_date, gender, resume, published_at, pub_seq
 FROM appointment_feed WHERE {valid_date('ann_date')} IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY {MANAGER_KEY} ORDER BY published_at DESC, pub_seq DESC) = 1"""
+
+BACKFILL_STK_MANAGERS_SQL = f"""
+WITH m AS (SELECT DISTINCT * FROM fetch_log),
+grid AS (SELECT greatest(mo, DATE '2019-01-01')::DATE AS ws, least(last_day(mo), DATE '2024-12-31')::DATE AS we
+         FROM generate_series(DATE '2019-01-01', DATE '2024-12-31', INTERVAL 1 MONTH) t(mo)),
+stored AS (SELECT DISTINCT window_start, window_end FROM m WHERE dataset = 'stk_managers' AND status = 'landed'),
+f AS (SELECT *, {valid_date('ann_date')} AS d FROM appointment_feed),
+todo AS (SELECT * FROM grid g WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.window_start = g.ws AND s.window_end = g.we))
+SELECT t.ws AS window_start, t.we AS window_end, 'landed' AS status, count(f.d)::BIGINT AS raw_rows,
+       count(DISTINCT CASE WHEN f.d IS NOT NULL THEN struct_pack(a := ts_code, b := ann_date, c := name, e := title,
+                                                    g := begin_date, h := end_date) END)::BIGINT AS rows
+FROM todo t LEFT JOIN f ON f.d BETWEEN t.ws AND t.we GROUP BY ALL
+UNION ALL
+SELECT ws, we, 'skipped', NULL, NULL FROM grid g
+WHERE EXISTS (SELECT 1 FROM stored s WHERE s.window_start = g.ws AND s.window_end = g.we)"""
+
+
+def _backfill_share_float(start: str, end: str, threshold: int, force: bool) -> str:
+    """Reference SQL of a share-unlock backfill over [start, end] from the given manifest."""
+    skip = "FALSE" if force else "TRUE"
+    return f"""
+WITH m AS (SELECT DISTINCT * FROM fetch_log),
+live AS (SELECT * FROM m WHERE status IN ('landed', 'split') AND dataset = 'share_float'
+         QUALIFY row_number() OVER (PARTITION BY window_start, window_end
+                                    ORDER BY finished_at DESC, run_id DESC, status DESC) = 1),
+grid AS (SELECT w::DATE AS ws, least(w + INTERVAL 6 DAY, DATE '{end}')::DATE AS we
+         FROM generate_series(DATE '{start}', DATE '{end}', INTERVAL 7 DAY) t(w)),
+g AS (SELECT grid.*, live.status AS live_status FROM grid LEFT JOIN live ON live.window_start = ws AND live.window_end = we),
+f AS (SELECT *, {valid_date('float_date')} AS d FROM unlock_feed),
+sized AS (SELECT g.ws, g.we, g.live_status, count(f.d)::BIGINT AS raw_rows,
+                 count(DISTINCT CASE WHEN f.d IS NOT NULL THEN struct_pack(a := ts_code, b := float_date, c := holder_name,
+                                                           e := share_type, h := ann_date) END)::BIGINT AS rows
+          FROM g LEFT JOIN f ON f.d BETWEEN g.ws AND g.we
+          WHERE NOT {skip} OR g.live_status IS NULL GROUP BY ALL),
+probed AS (SELECT ws, we, CASE WHEN ws < we AND raw_rows >= {threshold} THEN 'split' ELSE 'landed' END AS status,
+                  raw_rows, rows, live_status IS NOT NULL AS replaced FROM sized),
+parents AS (SELECT ws, we FROM probed WHERE status = 'split'
+            UNION ALL SELECT ws, we FROM g WHERE {skip} AND live_status = 'split'),
+days AS (SELECT unnest(generate_series(ws, we, INTERVAL 1 DAY))::DATE AS d FROM parents),
+dl AS (SELECT days.d, live.status AS live_status FROM days LEFT JOIN live ON live.window_start = days.d AND live.window_end = days.d),
+dsized AS (SELECT dl.d, dl.live_status, count(f.d)::BIGINT AS raw_rows,
+                  count(DISTINCT CASE WHEN f.d IS NOT NULL THEN struct_pack(a := ts_code, b := float_date, c := holder_name,
+                                                            e := share_type, h := ann_date) END)::BIGINT AS rows
+           FROM dl LEFT JOIN f ON f.d = dl.d GROUP BY ALL),
+out AS (
+  SELECT ws, we, status, raw_rows, CASE WHEN status = 'landed' THEN rows END AS rows, replaced FROM probed
+  UNION ALL
+  SELECT ws, we, 'skipped', NULL, NULL, FALSE FROM g WHERE {skip} AND live_status = 'landed'
+  UNION ALL
+  SELECT d, d, CASE WHEN {skip} AND live_status = 'landed' THEN 'skipped' ELSE 'landed' END,
+         CASE WHEN {skip} AND live_status = 'landed' THEN NULL ELSE raw_rows END,
+         CASE WHEN {skip} AND live_status = 'landed' THEN NULL ELSE rows END,
+         live_status IS NOT NULL FROM dsized)
+SELECT ws AS window_start, we AS window_end, status, raw_rows, rows,
+       coalesce(status = 'landed' AND raw_rows >= {threshold}, FALSE) AS truncated, replaced
+FROM out"""
+
+
+BACKFILL_SHARE_FLOAT_SQL = f"""SELECT window_start, window_end, status, raw_rows, rows, truncated FROM
+({_backfill_share_float('2019-01-01', '2024-12-31', 5500, False)})"""
