@@ -18,7 +18,7 @@ from windfill.plans.grids import month_windows as months_of
 from windfill.plans.grids import week_windows as weeks_of
 from windfill.session import new_dir, new_run_id
 from windfill.sources.store import Store
-from windfill.sources.tables import read_table
+from windfill.sources.tables import read_table, stage
 
 GRAINS = {SHARE_FLOAT.name: SHARE_FLOAT.grain, STK_MANAGERS.name: STK_MANAGERS.grain}
 
@@ -86,9 +86,7 @@ def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
     orphans = m.orphan_windows(raws, manifest)
     store = Store(spark, new_dir(spark, "orphans"))
     run_id = new_run_id()
-    staged = f"{store.root}/windows"
-    orphans.write.parquet(staged)
-    orphans = spark.read.parquet(staged)
+    orphans = stage(orphans, f"{store.root}/windows")
     for name, raw in raws.items():
         wins = orphans.where(F.col("dataset") == name).select("run_id", "window_start", "window_end")
         rows = raw.join(wins, ["run_id", "window_start", "window_end"], "left_semi")

@@ -148,7 +148,7 @@ def number_rows(
     ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     staged = ranged.withColumn("_part", F.spark_partition_id()).withColumn("_seq", F.monotonically_increasing_id())
     staged.write.mode("overwrite").parquet(stage_path)
-    staged = spark.read.parquet(stage_path)
+    staged = spark.read.schema(staged.schema).parquet(stage_path)
     firsts = staged.groupBy("_part", *group).agg(F.min("_seq").alias("_first"), F.count("*").alias("_n"))
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = firsts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))

@@ -26,6 +26,7 @@ from windfill.operators.dedup import keep_last, number_rows
 from windfill.operators.manifest import checkpoints, live_entries
 from windfill.operators.windowing import dated_rows, day_counts, grid_for, window_raw_rows
 from windfill.sources.store import Store, own_raw_schema
+from windfill.sources.tables import spread, stage
 
 FEED_ORDER = ("published_at", "pub_seq")
 PLAN_COLUMNS = ["window_start", "window_end", "status", "raw_rows", "parent_start", "replaced"]
@@ -153,8 +154,7 @@ def store_windows(
         F.timestamp_micros(F.lit(commit) + F.row_number().over(seq)).alias("finished_at"),
         "parent_start", "replaced",
     )
-    entries.write.mode("overwrite").parquet(f"{work}/entries")
-    staged = spark.read.parquet(f"{work}/entries")
+    staged = stage(entries, f"{work}/entries")
     store.append_manifest(staged)
     return staged
 
@@ -209,6 +209,7 @@ def backfill(
     """
     grain = grain or spec.grain
     threshold = spec.threshold if threshold == -1 else threshold
+    feed = spread(feed)
     manifest = store.manifest()
     if resume:
         start = effective_start(manifest, spec.name, start)
@@ -219,10 +220,9 @@ def backfill(
         plan = spark.createDataFrame([], "window_start date, window_end date, status string, raw_rows long, "
                                          "parent_start date, replaced boolean")
     else:
-        counts = day_counts(feed, spec.date_column, start, end)
+        counts = stage(day_counts(feed, spec.date_column, start, end), f"{work}/day_counts")
         plan = plan_windows(grid_for(spark, start, end, grain), manifest, counts, spec.name, threshold, force)
-    plan.write.mode("overwrite").parquet(f"{work}/plan")
-    plan = spark.read.parquet(f"{work}/plan")
+    plan = stage(plan, f"{work}/plan")
     landed = plan.where(F.col("status") == "landed")
     rows = dated_rows(feed, spec.date_column, start, end) if start <= end else feed.where(F.lit(False)).withColumn("_day", F.lit(None).cast("date"))
     lineage = [c for c in FEED_ORDER if c in feed.columns]
@@ -234,3 +234,134 @@ def backfill(
         "replaced",
     )
     return RunResult(run_id, report, summarize(spec.name, report))
+
+
+def backfill_from_api(
+    spark: SparkSession,
+    store: Store,
+    client_factory,
+    spec: DatasetSpec,
+    start: dt.date,
+    end: dt.date,
+    *,
+    work: str,
+    run_id: int,
+    grain: str | None = None,
+    threshold: int | None = -1,
+    force: bool = False,
+    resume: bool = False,
+    rpm: float = 200,
+    partitions: int = 1,
+    policy=None,
+    clock=None,
+    sleep=None,
+) -> RunResult:
+    """Backfill ``spec`` from a remote API: one request per planned window, then one per day
+    of every multi-day window whose response reached ``threshold`` (the first response is
+    discarded, since it may be truncated), then landing as for a table source.
+
+    Each fetch pass is written once and read back, so a lazy plan never calls the API twice.
+    Requests that fail after all retries are recorded as ``failed`` and land nothing; the
+    rest land. ``client_factory`` returns a callable taking a request dict with ``dataset``,
+    ``window_start`` and ``window_end``.
+    """
+    import time as _time
+
+    from windfill.sources.remote import RetryPolicy, fetch_requests
+
+    grain = grain or spec.grain
+    threshold = spec.threshold if threshold == -1 else threshold
+    manifest = store.manifest()
+    if resume:
+        start = effective_start(manifest, spec.name, start)
+    response = spec.columns
+    opts = dict(rpm=rpm, partitions=partitions, policy=policy or RetryPolicy(),
+                clock=clock or _time.monotonic, sleep=sleep or _time.sleep)
+    null_date = F.lit(None).cast("date")
+    if start > end:
+        grid = spark.createDataFrame([], "window_start date, window_end date")
+    else:
+        grid = grid_for(spark, start, end, grain)
+    live = live_entries(manifest, spec.name).select("window_start", "window_end", F.col("status").alias("_live"))
+    g = grid.join(live, ["window_start", "window_end"], "left")
+    if force:
+        probe, skipped, presplit = g, None, None
+    else:
+        probe = g.where(F.col("_live").isNull())
+        skipped = g.where(F.col("_live") == "landed").select("window_start", "window_end")
+        presplit = g.where(F.col("_live") == "split").select("window_start", "window_end")
+
+    def fetch_pass(windows: DataFrame, name: str) -> DataFrame:
+        reqs = windows.select(F.lit(spec.name).alias("dataset"), "window_start", "window_end")
+        return stage(fetch_requests(reqs, client_factory, response, **opts), f"{work}/{name}")
+
+    first = fetch_pass(probe.select("window_start", "window_end", "_live"), "pass1")
+    status1 = first.where(F.col("kind") == "status").join(
+        probe.select("window_start", "window_end", "_live"), ["window_start", "window_end"]
+    )
+    hot = (F.col("window_start") < F.col("window_end")) & (F.col("raw_rows") >= threshold) if threshold is not None else F.lit(False)
+    status1 = status1.withColumn(
+        "status", F.when(F.col("error").isNotNull(), "failed").when(hot, "split").otherwise("landed")
+    )
+    parents = status1.where(F.col("status") == "split").select("window_start", "window_end")
+    if presplit is not None:
+        parents = parents.unionByName(presplit)
+    days = _days(parents).select(F.col("day").alias("window_start"), F.col("day").alias("window_end"),
+                                 F.col("window_start").alias("parent_start"))
+    days = days.join(live, ["window_start", "window_end"], "left")
+    day_skip = F.lit(False) if force else (F.col("_live") == "landed")
+    skipped_days = days.where(day_skip)
+    todo_days = days.where(~day_skip | F.col("_live").isNull()) if not force else days
+    second = fetch_pass(todo_days.select("window_start", "window_end"), "pass2")
+    status2 = second.where(F.col("kind") == "status").join(
+        todo_days.select("window_start", "window_end", "parent_start", "_live"), ["window_start", "window_end"]
+    ).withColumn("status", F.when(F.col("error").isNotNull(), "failed").otherwise("landed"))
+
+    def plan_rows(df: DataFrame, parent) -> DataFrame:
+        return df.select(
+            "window_start", "window_end", "status",
+            F.when(F.col("status") != "failed", F.col("raw_rows")).alias("raw_rows"),
+            parent.alias("parent_start"), F.col("_live").isNotNull().alias("replaced"),
+        )
+
+    parts = [plan_rows(status1, null_date), plan_rows(status2, F.col("parent_start"))]
+    none_long = F.lit(None).cast("long")
+    parts.append(skipped_days.select("window_start", "window_end", F.lit("skipped").alias("status"),
+                                     none_long.alias("raw_rows"), "parent_start", F.lit(False).alias("replaced")))
+    if skipped is not None:
+        parts.append(skipped.select("window_start", "window_end", F.lit("skipped").alias("status"),
+                                    none_long.alias("raw_rows"), null_date.alias("parent_start"),
+                                    F.lit(False).alias("replaced")))
+    plan = parts[0]
+    for p in parts[1:]:
+        plan = plan.unionByName(p)
+    plan = stage(plan, f"{work}/plan")
+    landed = plan.where(F.col("status") == "landed").select("window_start", "window_end")
+    rows = first.unionByName(second).where(F.col("kind") == "row").join(landed, ["window_start", "window_end"], "left_semi")
+    cols = spec.column_names
+    kept = keep_last(rows, ["window_start", "window_end", *spec.keys], ["resp_row"]).select(
+        "window_start", "window_end", "resp_row", *cols
+    )
+    store.append_raw(spec.name, kept, run_id)
+    written = spark.read.schema(own_raw_schema(spec.name)).parquet(store.path("raw", spec.name)).where(
+        F.col("run_id") == run_id
+    )
+    stored = written.groupBy("window_start", "window_end").agg(F.count("*").alias("_stored"))
+    commit = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1_000_000)
+    seq = Window.orderBy(F.col("window_start"), F.col("window_end").desc())
+    entries = plan.join(stored, ["window_start", "window_end"], "left").select(
+        F.lit(run_id).cast("long").alias("run_id"), F.lit(spec.name).alias("dataset"),
+        "window_start", "window_end", "status", "raw_rows",
+        F.when(F.col("status") == "landed", F.coalesce(F.col("_stored"), F.lit(0))).cast("long").alias("rows"),
+        F.timestamp_micros(F.lit(commit) + F.row_number().over(seq)).alias("finished_at"),
+        "parent_start", "replaced",
+    )
+    staged = stage(entries, f"{work}/entries")
+    store.append_manifest(staged)
+    limit = threshold if threshold is not None else 2**62
+    report = staged.select(
+        "window_start", "window_end", "status", "raw_rows", "rows",
+        ((F.col("status") == "landed") & F.coalesce(F.col("raw_rows") >= F.lit(limit), F.lit(False))).alias("truncated"),
+        "replaced",
+    )
+    return RunResult(run_id, report, summarize(spec.name, report))

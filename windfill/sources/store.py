@@ -70,12 +70,9 @@ class Store:
     def append_raw(self, dataset: str, rows: DataFrame, run_id: int) -> None:
         """Append a run's window rows (window bounds, ``resp_row`` and data columns)."""
         sch = own_raw_schema(dataset)
-        cols = [
-            (F.lit(run_id).cast("long") if f.name == "run_id" else
-             (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType)).alias(f.name)
-            for f in sch.fields
-        ]
-        rows.select(*cols).write.mode("append").partitionBy("run_id").parquet(self.path("raw", dataset))
+        cols = [(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                for f in sch.fields if f.name != "run_id"]
+        rows.select(*cols).write.mode("append").parquet(self.path("raw", dataset, f"run_id={run_id}"))
 
     # -- manifest ----------------------------------------------------------------------------
     def manifest(self) -> DataFrame:

@@ -21,6 +21,24 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType
     return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to ``path`` in the shared work folder and read it back with the same
+    schema: this cuts the lineage, so later actions neither recompute nor call out again,
+    and a lost executor only repeats work from the staged table on."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores (one large
+    row group, a few big files) round-robin over all cores before heavy stages. Inputs with
+    enough splits pass unchanged, so at scale this adds nothing."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
