@@ -61,7 +61,7 @@ class Store:
         if session.exists(self.spark, own):
             frames.append(self.spark.read.schema(sch).parquet(own))
         if not frames:
-            return self.spark.createDataFrame([], RAW_SCHEMAS[dataset])
+            return self.spark.createDataFrame([], sch)
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f, allowMissingColumns=True)
