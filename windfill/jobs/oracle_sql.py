@@ -421,3 +421,22 @@ FROM out"""
 
 BACKFILL_SHARE_FLOAT_SQL = f"""SELECT window_start, window_end, status, raw_rows, rows, truncated FROM
 ({_backfill_share_float('2019-01-01', '2024-12-31', 5500, False)})"""
+
+WINDOW_PLAN_SQL = """
+WITH m AS (SELECT DISTINCT * FROM fetch_log),
+cp AS (SELECT dataset, window_end AS cp FROM m WHERE status IN ('landed', 'split')
+       QUALIFY row_number() OVER (PARTITION BY dataset ORDER BY finished_at DESC, run_id DESC,
+                                  window_start DESC, window_end DESC) = 1),
+req AS (SELECT d AS dataset, CASE WHEN cp.cp IS NULL THEN DATE '2020-01-01'
+                                 ELSE greatest(DATE '2020-01-01', cp.cp + 1) END AS s, DATE '2025-01-01' AS e
+        FROM (SELECT unnest(['share_float', 'stk_managers']) AS d) LEFT JOIN cp ON cp.dataset = d),
+plan AS (
+  SELECT 'share_float' AS dataset, w::DATE AS window_start, least(w + INTERVAL 6 DAY, e)::DATE AS window_end
+  FROM req, generate_series(s, e, INTERVAL 7 DAY) t(w) WHERE dataset = 'share_float' AND s <= e
+  UNION ALL
+  SELECT 'stk_managers', greatest(mo, s)::DATE, least(last_day(mo), e)::DATE
+  FROM req, generate_series(date_trunc('month', s)::DATE, e, INTERVAL 1 MONTH) t(mo)
+  WHERE dataset = 'stk_managers' AND s <= e)
+SELECT * FROM plan p WHERE NOT EXISTS (
+  SELECT 1 FROM m WHERE m.status IN ('landed', 'split') AND m.dataset = p.dataset
+    AND m.window_start = p.window_start AND m.window_end = p.window_end)"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from windfill.datasets import RAW_PREFIX, RAW_SCHEMAS
 from windfill.operators.dedup import keep_last
+from windfill.operators.joins import broadcast_if_small
 from windfill.operators.manifest import live_landed
 
 WINDOW_ORDER = ("window_start", "window_end", "resp_row")
@@ -26,7 +27,7 @@ def live_rows(raw: DataFrame, manifest: DataFrame, dataset: str) -> DataFrame:
     """Raw rows of live landed windows only, each with its entry's ``finished_at``. Rows of
     superseded, split, failed or unrecorded windows drop out here."""
     live = live_landed(manifest, dataset).select(*ENTRY, F.col("finished_at").alias("_finished_at"))
-    return raw.join(live, ENTRY, "inner")
+    return raw.join(broadcast_if_small(live), ENTRY, "inner")
 
 
 def consolidate(
@@ -82,13 +83,13 @@ def upsert(
     whose winning window was superseded or split refills from the live rows of that key, and
     leaves when it has none. Merging the same entries twice changes nothing.
     """
-    live = live_landed(manifest, dataset).select(*ENTRY)
+    live = broadcast_if_small(live_landed(manifest, dataset).select(*ENTRY))
     prov = [F.col(v).alias(k) for k, v in PROVENANCE.items()]
     cols = data_columns(dataset)
     cur = current.select(*cols, *prov)
     still = cur.join(live, ENTRY, "left_semi")
     lost = cur.join(live, ENTRY, "left_anti").select(*keys)
-    fresh = live_landed(manifest, dataset).where(F.col("finished_at") >= F.lit(since)).select(*ENTRY)
+    fresh = broadcast_if_small(live_landed(manifest, dataset).where(F.col("finished_at") >= F.lit(since)).select(*ENTRY))
     new_rows = raw.join(fresh, ENTRY, "left_semi").select(*cols, *PROVENANCE)
     live_raw = raw.join(live, ENTRY, "left_semi")
     cond = [live_raw[k].eqNullSafe(lost[k]) for k in keys]

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windfill.functions.dates import parse_date
+from windfill.operators.joins import broadcast_if_small
 
 BOUNDS = ["dataset", "window_start", "window_end"]
 WRITES = ("landed", "split")
@@ -227,7 +228,7 @@ def late_windows(feed: DataFrame, date_column: str, manifest: DataFrame, dataset
     shuffled by a hot day.
     """
     live = live_landed(manifest, dataset).select("window_start", "window_end", "run_id", "finished_at")
-    win_days = _days_of(live)
+    win_days = broadcast_if_small(_days_of(live))
     rows = feed.select(parse_date(date_column).alias("day"), "published_at").where(F.col("day").isNotNull())
     j = rows.join(win_days, "day", "inner").where(F.col("published_at") > F.col("finished_at"))
     late = j.groupBy("window_start", "window_end", "run_id", "finished_at").agg(F.count("*").alias("late_rows"))

@@ -93,9 +93,11 @@ def assign_windows(df: DataFrame, date_column: str, wins: DataFrame, keep: Seque
     Windows are exploded into their days (a table sized by the windows, not by the rows) and
     joined on the day, an equi-join the planner can broadcast, so rows are not shuffled.
     """
+    from windfill.operators.joins import broadcast_if_small
+
     days = wins.select("window_start", "window_end", F.explode(F.sequence("window_start", "window_end")).alias("_day"))
     rows = df.select(*keep, parse_date(date_column).alias("_day")).where(F.col("_day").isNotNull())
-    return rows.join(days, "_day", "inner").select(*keep, "window_start", "window_end")
+    return rows.join(broadcast_if_small(days), "_day", "inner").select(*keep, "window_start", "window_end")
 
 
 def grid_for(spark, start: dt.date, end: dt.date, grain: str) -> DataFrame:
