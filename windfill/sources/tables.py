@@ -18,7 +18,7 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """A source table of ``folder`` read with its declared schema (columns bind by name)."""
     schema = schema or SOURCE_TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(folder, name))
+    return spread(spark.read.schema(schema).parquet(table_path(folder, name)))
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
@@ -29,12 +29,14 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has cores (one large
-    row group, a few big files) round-robin over all cores before heavy stages. Inputs with
-    enough splits pass unchanged, so at scale this adds nothing."""
+def spread(df: DataFrame, min_bytes: int = 4 << 20) -> DataFrame:
+    """Spread an input of at least ``min_bytes`` that arrives in fewer splits than the cluster
+    has cores (one large row group, a few big files) round-robin over all cores, so the stages
+    after the scan run in parallel. Inputs with enough splits, and small ones, pass unchanged;
+    at scale this adds nothing."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size < min_bytes or df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
 
