@@ -78,10 +78,10 @@ def judge(docs: DataFrame, max_symbols: float = 0.1, max_dup_lines: float = 0.3,
     schema = f"doc_id {kinds['doc_id']}, source {kinds['source']}, " + ", ".join(f"{c} long" for c in COUNTS)
     counted = docs.select("doc_id", "source", "text").mapInArrow(_count, schema)
     n = F.greatest("n_words", F.lit(1))
-    mean = F.col("word_chars") / n
+    length = F.col("word_chars") / n
     counted = counted.withColumns({
         "base_failed": (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
-        "minor_failed": (F.col("n_symbols") > max_symbols * n) | (F.col("n_dup_lines") > max_dup_lines * n) | ~mean.between(*chars),
+        "minor_failed": (F.col("n_symbols") > max_symbols * n) | (F.col("n_dup_lines") > max_dup_lines * n) | ~length.between(*chars),
     })
     counted = stage(counted, new_dir(spark, "host-rules"))
     hosts = counted.groupBy("source").agg(
@@ -89,13 +89,11 @@ def judge(docs: DataFrame, max_symbols: float = 0.1, max_dup_lines: float = 0.3,
     )
     rate = F.col("failed") / F.col("n")
     prior = hosts.agg(
-        F.avg(rate).alias("m"),
-        F.greatest(F.coalesce(F.var_samp(rate), F.lit(0.0)) - F.avg(rate * (1 - rate) / F.col("n")), F.lit(1e-4)).alias("v"),
-    ).select("m", F.greatest(F.col("m") * (1 - F.col("m")) / F.col("v") - 1, F.lit(1.0)).alias("strength"))
-    hosts = hosts.join(F.broadcast(prior)).select(
-        F.col("source").alias("host"),
-        ((F.col("failed") + F.col("m") * F.col("strength")) / (F.col("n") + F.col("strength"))).alias("host_rate"),
-    )
+        F.avg(rate).alias("mean"), F.var_samp(rate).alias("spread"), F.avg(rate * (1 - rate) / F.col("n")).alias("chance")
+    ).first()
+    mean = prior["mean"] or 0.0
+    strength = max(1.0, mean * (1 - mean) / max((prior["spread"] or 0.0) - (prior["chance"] or 0.0), 1e-4) - 1)
+    hosts = hosts.select(F.col("source").alias("host"), ((F.col("failed") + mean * strength) / (F.col("n") + strength)).alias("host_rate"))
     judged = counted.join(broadcast_if_small(hosts), F.col("source").eqNullSafe(F.col("host")), "left")
     kept = ~F.col("base_failed") & ~((F.col("host_rate") > max_rate) & F.col("minor_failed"))
     return judged.select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), "minor_failed", "host_rate")
