@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windfill.llm.text import some_rows
 from windfill.sources.tables import table_path
 
 _TOKEN = re.compile(
@@ -239,7 +240,7 @@ def labelled_pages(texts: list[str], count: int = 500, seed: int = 3) -> Iterato
 def train(pages: DataFrame, rows: int = 200) -> Model:
     """Fit on labelled pages made from the text blocks of at most ``rows`` pages, taken by a hash of
     their ids."""
-    some = pages.where(F.length("html").between(1, 50_000)).select("page_id", "html").orderBy(F.xxhash64("page_id"), "page_id").limit(rows)
+    some = some_rows(pages.where(F.length("html").between(1, 50_000)).select("page_id", "html"), "page_id", rows)
     texts = sorted({text for r in some.collect() for _, text, _ in blocks(r["html"]) if "\x02" not in text})
     return fit(list(labelled_pages(texts)))
 

@@ -32,6 +32,13 @@ def held_out(doc_id: Column | str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
+def some_rows(table: DataFrame, key: str, rows: int) -> DataFrame:
+    """At most ``rows`` rows, by a hash of their keys. The keys are picked first, so that no task
+    sends on texts that aren't taken."""
+    keys = table.select(key).distinct().orderBy(F.xxhash64(key), key).limit(rows)
+    return table.join(F.broadcast(keys), key)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Consecutive rows with about a megabyte of text (a longer text comes alone and whole), as
     (rows, UTF-8 bytes, offset of each text in them). Null text counts as empty."""

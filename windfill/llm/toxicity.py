@@ -139,15 +139,12 @@ def fit(rows: list[tuple[str, int]], epochs: int = 120, rate: float = 0.15) -> M
 
 
 def train(docs: DataFrame, labels: DataFrame, rows_per_label: int = 1500, max_chars: int = 4000) -> Model:
-    """Fit on at most ``rows_per_label`` labelled documents of each class with up to ``max_chars``
+    """Fit on at most ``rows_per_label`` toxic documents and twice as many others, with up to ``max_chars``
     characters, taken by a hash of their ids from those outside the held-out fold."""
     marked = labels.where(~text.held_out("doc_id", 4, 2) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     rows = text.text_of(docs).where(F.length("text").between(1, max_chars)).join(marked, "doc_id")
-    some = [
-        rows.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n).collect()
-        for k, n in ((0, 2 * rows_per_label), (1, rows_per_label))
-    ]
-    return fit([(r["text"], r["toxic"]) for part in some for r in part])
+    some = [text.some_rows(rows.where(F.col("toxic") == k), "doc_id", n) for k, n in ((0, 2 * rows_per_label), (1, rows_per_label))]
+    return fit([(r["text"], r["toxic"]) for part in some for r in part.orderBy("doc_id", "text").collect()])
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
