@@ -24,6 +24,8 @@ ANSWER_WORDS = 5
 LEAST_WORDS = 8
 #: Items handled together: their words are the columns of the TF-IDF matrix.
 ITEMS_AT_ONCE = 5000
+#: Words in more than this share of all blocks have no weight in the latent space.
+COMMON = 0.05
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _TABLE_BITS = 20
@@ -111,7 +113,7 @@ def latent_basis(docs: DataFrame, items: Items, weights: np.ndarray, rank: int,
     spark = docs.sparkSession
     sample = text.text_of(docs).where("text IS NOT NULL")
     rate = max(1, -(-docs.count() // max(1, sample_rows)))
-    sample = sample.where(F.pmod(F.xxhash64("doc_id"), F.lit(rate)) == 0).select("text")
+    sample = stage(sample.where(F.pmod(F.xxhash64("doc_id"), F.lit(rate)) == 0).select("text").repartition(8), new_dir(spark, "passage-sample"))
     seen, size = items.seen(), len(weights)
     own = np.zeros((len(items.words), size))
     for k, w in enumerate(items.words):
@@ -128,6 +130,7 @@ def latent_basis(docs: DataFrame, items: Items, weights: np.ndarray, rank: int,
                 if not len(hashes):
                     continue
                 at, term = items.hits(hashes, seen)
+                at, term = at[weights[term] > 0], term[weights[term] > 0]
                 row = _blocks(doc)[0][at]
                 if not len(row):
                     continue
@@ -143,7 +146,7 @@ def latent_basis(docs: DataFrame, items: Items, weights: np.ndarray, rank: int,
             yield pa.RecordBatch.from_arrays([pa.array(there), pa.array([out[k].tobytes() for k in there], pa.binary())], ["term", "row"])
 
         total = own.T @ (own @ right)
-        for r in sample.mapInArrow(run, "term long, row binary").toLocalIterator():
+        for r in sample.mapInArrow(run, "term long, row binary").collect():
             total[r["term"]] += np.frombuffer(r["row"])
         return total
 
@@ -179,45 +182,64 @@ def _search(docs: DataFrame, items: Items, weights: np.ndarray, basis: np.ndarra
     pieces = [(k, p) for k, w in enumerate(items.words) for p in _pieces(w)]
     asked = np.array([vectors[p].sum(0) for _, p in pieces])
     asked /= np.maximum(np.linalg.norm(asked, axis=1, keepdims=True), 1e-9)
-    # A passage with less weight than this can't share enough words with any item.
-    mass = min(np.sort(weights[p])[: max(1, int(shared * len(p) / 2))].sum() for _, p in pieces)
+    # Whoever shares ``shared`` of an item's words has many of its rarer ones, wherever the others
+    # are. An item and a passage more than its length covers hold all of them, so one passage has an
+    # even part. ``lists`` and ``holders`` give the items that have each word among their rarer ones.
+    needed, listed = np.zeros(len(items.words), np.int64), []
+    for k, w in enumerate(items.words):
+        spare = int((1 - shared) * len(w))
+        listed += [(t, k) for t in set(w[np.argsort(-weights[w], kind="stable")[: len(w) - spare]].tolist())]
+        needed[k] = max(1, (int(np.ceil(shared * len(w))) - spare) // (len(_pieces(w)) + 1))
+    holders = np.array(sorted(listed), np.int64)
+    lists = np.searchsorted(holders[:, 0], np.arange(len(weights) + 1))
+    holders = holders[:, 1]
     seen, of = items.seen(), np.array([k for k, _ in pieces])
+    parts = np.searchsorted(of, np.arange(len(items.words) + 1))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text.slices(batches):
-            hashes, doc, starts, ends = _word_hashes(data, offsets)
+            hashes, doc, _, _ = _word_hashes(data, offsets)
             if not len(hashes):
                 continue
             at, term = items.hits(hashes, seen)
             block, first = _blocks(doc)
-            heavy = np.bincount(block[at], weights[term], minlength=len(first))
             paired = np.append(doc[first[1:]] == doc[first[:-1]], False)
-            heavy[:-1] += np.where(paired[:-1], np.bincount(block[at], weights[term], minlength=len(first))[1:], 0)
-            pick = np.flatnonzero(heavy >= mass)
+            size = lists[term + 1] - lists[term]
+            item = holders[np.repeat(lists[term] - np.cumsum(size) + size, size) + np.arange(size.sum())]
+            own = np.repeat(block[at], size)
+            before = (own > 0) & paired[own - 1]
+            keys = np.concatenate([own, own[before] - 1]) * len(needed) + np.concatenate([item, item[before]])
+            keys, marks = np.unique(keys, return_counts=True)
+            keys = keys[marks >= needed[keys % len(needed)]]
+            passage, item = keys // len(needed), keys % len(needed)
+            count = parts[item + 1] - parts[item]
+            piece = np.repeat(parts[item] - np.cumsum(count) + count, count) + np.arange(count.sum())
+            passage = np.repeat(passage, count)
+            pick, row = np.unique(passage, return_inverse=True)
             stop = np.append(first, [len(doc), len(doc)])[pick + 1 + paired[pick]]
-            low, high = np.searchsorted(at, first[pick]), np.searchsorted(at, stop)
-            some = high > low
-            pick, low, high, stop = pick[some], low[some], high[some], stop[some]
+            telling = weights[term] > 0
+            weighed = term[telling]
+            low, high = np.searchsorted(at[telling], first[pick]), np.searchsorted(at[telling], stop)
+            bounds = np.searchsorted(at, np.searchsorted(doc, np.arange(rows.num_rows + 1)))
             best: dict[tuple[int, int], tuple] = {}
-            for part in range(0, len(pick), 4096):
-                a, b = low[part : part + 4096], high[part : part + 4096]
-                size = b - a
-                flat = np.repeat(a - np.cumsum(size) + size, size) + np.arange(size.sum())
-                latent = np.add.reduceat(vectors[term[flat]], np.cumsum(size) - size, axis=0)
+            for k in range(0, len(pick), 4096):
+                size = high[k : k + 4096] - low[k : k + 4096]
+                if not size.sum():
+                    continue
+                flat = np.repeat(low[k : k + 4096] - np.cumsum(size) + size, size) + np.arange(size.sum())
+                latent = np.zeros((len(size), vectors.shape[1]), np.float32)
+                latent[size > 0] = np.add.reduceat(vectors[weighed[flat]], (np.cumsum(size) - size)[size > 0], axis=0)
                 latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-                alike = latent @ asked.T
-                for i, j in zip(*np.nonzero(alike >= near)):
-                    item, where = int(of[j]), pick[part + i]
-                    words, owner = items.words[item], int(doc[first[where]])
-                    if (owner, item) in best and best[owner, item][1] >= 0.99:
-                        continue
-                    begin, end = np.searchsorted(at, [first[where] - len(words), stop[part + i] + len(words)])
-                    begin = max(begin, np.searchsorted(at, np.searchsorted(doc, owner)))
-                    end = min(end, np.searchsorted(at, np.searchsorted(doc, owner, "right")))
-                    passage, answer = term[begin:end], items.answers[item]
-                    share = common_words(passage, words) / len(words)
-                    if share >= shared and 2 * common_words(passage, answer) >= len(answer) and share > best.get((owner, item), (0, 0))[1]:
-                        best[owner, item] = (float(alike[i, j]), share)
+                mine = slice(*np.searchsorted(row, [k, k + 4096]))
+                alike = np.einsum("ij,ij->i", latent[row[mine] - k], asked[piece[mine]])
+                for i in np.flatnonzero(alike >= near):
+                    j, chosen = int(of[piece[mine][i]]), row[mine][i]
+                    owner, words = int(doc[first[pick[chosen]]]), items.words[j]
+                    begin, end = np.searchsorted(at, [first[pick[chosen]] - len(words), stop[chosen] + len(words)])
+                    found = term[max(begin, bounds[owner]) : min(end, bounds[owner + 1])]
+                    share = common_words(found, words) / len(words)
+                    if share >= shared and share > best.get((owner, j), (0, 0))[1] and 2 * common_words(found, items.answers[j]) >= len(items.answers[j]):
+                        best[owner, j] = (float(alike[i]), share)
             if best:
                 keys = list(best)
                 yield pa.RecordBatch.from_arrays(
@@ -229,7 +251,7 @@ def _search(docs: DataFrame, items: Items, weights: np.ndarray, basis: np.ndarra
     return text.text_of(docs).mapInArrow(run, f"doc_id {kinds[0]}, item_id {kinds[1]}, cosine double, shared double")
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, near: float = 0.5, shared: float = 0.6, rank: int = 256, sample_rows: int = 20_000) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, near: float = 0.3, shared: float = 0.6, rank: int = 256, sample_rows: int = 20_000) -> DataFrame:
     """``doc_id``, ``item_id``, the passage's ``cosine`` and the share of the item's words that the
     document has in order (``shared``), for every document that holds a benchmark item.
 
@@ -249,7 +271,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, near: float = 0.5, shared:
         items = Items.of(rows)
         if items.ids:
             counts, total = term_counts(docs, items)
-            weights = np.log((total + 1) / (counts + 0.5)).clip(0.05)
+            weights = np.where(counts > COMMON * total, 0, np.log((total + 1) / (counts + 0.5)).clip(0.05))
             basis = latent_basis(docs, items, weights, rank, sample_rows)
             found = found.unionAll(_search(docs, items, weights, basis, near, shared, kinds))
     return found

@@ -153,8 +153,10 @@ def find_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     Within a bucket not all pairs are compared. All members are compared with one pivot, those not
     linked to it go on with others until none are left. A link between a member linked to a
     pivot and one that isn't would be missed by that; but 1 - overlap is a metric, so the second one
-    then overlaps the pivot by 2 * least - 1 or more. Such members are compared with all that are
-    linked to the pivot, if their classes still differ.
+    then overlaps the pivot by 2 * least - 1 or more. If its class still differs, such a member is
+    compared with those linked to the pivot: with all of them up to ``PIVOTS``, and with as many at a
+    time for as long as that finds links where there are more, since a group of near copies can hold
+    any share of all documents.
 
     Texts without words are copies of nothing; texts under five words only have exact copies. An empty
     table gives an empty result; repeated rows keep their number.
@@ -197,25 +199,31 @@ def find_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
         classes = nodes.withColumn("class", F.col("id"))
     else:
         links = measured.where(F.col("overlap") >= least).select("id", "other")
-        classes = stage(components(nodes, links), new_dir(spark, "classes"))
-        missed = stage(_beside_pivots(measured, classes, bags, least), new_dir(spark, "links"))
-        if not missed.isEmpty():
-            classes = components(nodes, links.unionAll(missed))
+        classes, turn = components(nodes, links), 0
+        while not (missed := stage(_beside_pivots(measured, classes, bags, least, turn), new_dir(spark, "links"))).isEmpty():
+            links, turn = links.unionAll(missed), turn + 1
+            classes = components(nodes, links)
     copies = texts.join(classes, "id").select("print", "n_words", F.col("id").alias("copy_of"), F.col("class").alias("class_id"))
     return signed.drop("keys").join(copies, ["print", "n_words"], "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("copy_of", "doc_id").alias("copy_of")
     )
 
 
-def _beside_pivots(measured: DataFrame, classes: DataFrame, bags: DataFrame, least: float) -> DataFrame:
+def _beside_pivots(measured: DataFrame, classes: DataFrame, bags: DataFrame, least: float, turn: int) -> DataFrame:
     """Links between texts of different classes of which one is linked to a pivot that the other
-    only comes near to."""
+    only comes near to. The texts linked to a pivot are dealt into parts of about ``PIVOTS``, and each
+    text near it meets one part a turn."""
     ways = measured.unionAll(measured.select(F.col("other").alias("id"), F.col("id").alias("other"), "overlap"))
     of, theirs = classes.select("id", F.col("class").alias("mine")), classes.select(F.col("id").alias("other"), F.col("class").alias("theirs"))
     near = ways.where((F.col("overlap") < least) & (F.col("overlap") >= 2 * least - 1)).join(of, "id").join(theirs, "other").where("mine <> theirs")
-    near = near.select(F.col("id").alias("left"), "other", F.col("overlap").alias("near"))
-    linked = ways.where(F.col("overlap") >= least).select("id", "other", "overlap")
-    pairs = near.join(linked, "other").where(F.col("overlap") <= F.col("near") + 1 - least + 1e-9).select(F.col("left").alias("id"), F.col("id").alias("other")).distinct()
+    linked = ways.where(F.col("overlap") >= least)
+    parts = linked.groupBy("other").agg(F.ceil(F.count("*") / PIVOTS).alias("parts"))
+    near = near.join(parts, "other").select(
+        F.col("id").alias("left"), "other", F.col("overlap").alias("near"), F.pmod(F.xxhash64("id", "other") + turn, F.col("parts")).alias("part")
+    )
+    linked = linked.join(parts, "other").select("id", "other", "overlap", F.pmod(F.xxhash64("id", F.lit("part")), F.col("parts")).alias("part"))
+    pairs = near.join(linked, ["other", "part"]).where(F.col("overlap") <= F.col("near") + 1 - least + 1e-9)
+    pairs = pairs.select(F.least("left", "id").alias("id"), F.greatest("left", "id").alias("other")).distinct()
     return _measure(pairs, bags).where(F.col("overlap") >= least).select("id", "other")
 
 

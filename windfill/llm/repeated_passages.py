@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from windfill.llm import text
 from windfill.llm.spans import replace
-from windfill.operators.joins import broadcast_if_small
 from windfill.session import new_dir
 from windfill.sources.tables import stage, table_path
 
@@ -40,7 +39,9 @@ def chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
         none = np.zeros(0, np.int64)
         return none, none.astype(np.uint64), none, none
     new = np.concatenate([[True], doc[1:] != doc[:-1]])
+    hashes = text.hash_ranges(data, starts, ends)
     cut = ((gear(data)[ends - 1] >> np.uint32(13)) & np.uint32(3)) == 0
+    cut[1:] |= hashes[1:] == hashes[:-1]  # a repeated word looks the same everywhere: cut at all or none
     at = np.flatnonzero(new | np.concatenate([[True], cut[:-1]]))
     stops = np.append(at, len(starts))
     place = np.searchsorted(stops, at + LEAST_WORDS)
@@ -48,7 +49,7 @@ def chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     first, end = at[whole], stops[place[whole]]
     same = doc[first] == doc[end - 1]
     first, end = first[same], end[same]
-    return doc[first], text.hash_ranges(text.hash_ranges(data, starts, ends), first, end), first, end
+    return doc[first], text.hash_ranges(hashes, first, end), first, end
 
 
 def _chunk_rows(places: bool):
@@ -85,7 +86,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     )
     repeated = stage(repeated, new_dir(docs.sparkSession, "repeated-chunks"))
     places = source.mapInArrow(_chunk_rows(True), f"doc_id {kind}, digest long, start int, stop int")
-    found = places.join(broadcast_if_small(repeated), "digest").drop("digest")
+    found = places.join(repeated, "digest").drop("digest")
     in_order = Window.partitionBy("doc_id").orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     found = found.withColumn("opens", F.coalesce((F.col("start") > reached + 1).cast("int"), F.lit(1)))

@@ -85,20 +85,20 @@ def worst_passage(data: np.ndarray, offsets: np.ndarray, lean: np.ndarray, bias:
 def fit(rows: list[tuple[str, int]], epochs: int = 120, rate: float = 0.15) -> Model:
     """Train vectors and weights together by gradient steps with per-parameter rates. A label
     covers a whole text, so every few epochs each text is represented anew by the passage that
-    looks most toxic so far, and at first by all of its passages."""
+    looks most toxic so far, and at first by every other of its passages."""
     column = pa.array([t or "" for t, _ in rows], pa.string())
     data, offsets = text._utf8(column)
     y = np.array([label for _, label in rows], float)
     model = Model()
     start, end, doc = passages(data, offsets, 3)
-    grams = [(b, np.flatnonzero(inside)) for b, inside in ngrams(data, offsets)]
-    owner_of = np.full(len(data), -1, np.int64)
+    grams = [(b, np.flatnonzero(inside).astype(np.int32)) for b, inside in ngrams(data, offsets)]
+    owner_of = np.full(len(data), -1, np.int32)
     sums = [np.full(model.vectors.shape, 1e-8), np.full(model.out.shape, 1e-8), np.full(2, 1e-8)]
     for epoch in range(epochs):
         if epoch % 20 == 0:
             lean, bias = model.lean()
             if epoch == 0:
-                pick = np.arange(len(start))
+                pick = np.arange(0, len(start), 2)
             else:
                 total, count = np.zeros(len(data) + 1), np.zeros(len(data) + 1)
                 for b, at in grams:
@@ -138,7 +138,7 @@ def fit(rows: list[tuple[str, int]], epochs: int = 120, rate: float = 0.15) -> M
     return model
 
 
-def train(docs: DataFrame, labels: DataFrame, rows_per_label: int = 1500, max_chars: int = 4000) -> Model:
+def train(docs: DataFrame, labels: DataFrame, rows_per_label: int = 1200, max_chars: int = 3000) -> Model:
     """Fit on at most ``rows_per_label`` toxic documents and twice as many others, with up to ``max_chars``
     characters, taken by a hash of their ids from those outside the held-out fold."""
     marked = labels.where(~text.held_out("doc_id", 4, 2) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
