@@ -24,7 +24,7 @@ ANSWER_WORDS = 5
 LEAST_WORDS = 8
 #: Items handled together: their words are the columns of the TF-IDF matrix.
 ITEMS_AT_ONCE = 5000
-#: Words in more than this share of all blocks have no weight in the latent space.
+#: Words more frequent than once in 1 / COMMON blocks have no weight in the latent space.
 COMMON = 0.05
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -83,7 +83,7 @@ def _blocks(doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def term_counts(docs: DataFrame, items: Items) -> tuple[np.ndarray, int]:
-    """In how many blocks of all documents each word of the items stands, and the number of blocks."""
+    """How often each word of the items stands in all documents, and their number of blocks."""
     seen = items.seen()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,11 +91,8 @@ def term_counts(docs: DataFrame, items: Items) -> tuple[np.ndarray, int]:
         for _, data, offsets in text.slices(batches):
             hashes, doc, _, _ = _word_hashes(data, offsets)
             if len(hashes):
-                block, first = _blocks(doc)
-                at, term = items.hits(hashes, seen)
-                pairs = np.unique(block[at] * len(counts) + term)
-                counts += np.bincount(pairs % len(counts), minlength=len(counts))
-                total += len(first)
+                counts += np.bincount(items.hits(hashes, seen)[1], minlength=len(counts))
+                total += len(_blocks(doc)[1])
         there = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(there, -1)), pa.array(np.append(counts[there], total))], ["term", "n"])
 
