@@ -89,3 +89,11 @@ def test_missing_raw_zone_gives_zero_rows_with_columns(spark):
     store = Store(spark, new_dir(spark, "empty"))
     raw = store.raw("share_float")
     assert raw.count() == 0 and "resp_row" in raw.columns
+
+
+def test_csv_keeps_columns_behind_many_others(spark):
+    root = new_dir(spark, "wide")
+    rows = spark.createDataFrame([("000001.SZ", 1.5)], "code string, ratio double")
+    wide = rows.select(*[F.lit(f"x{i}").alias(f"extra{i}") for i in range(10)], "code", "ratio")
+    write_csv(wide, root)
+    assert [tuple(r) for r in read_csv(spark, root, rows.schema).collect()] == [("000001.SZ", 1.5)]

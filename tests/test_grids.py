@@ -7,7 +7,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from windfill.functions.dates import years_before
 from windfill.plans.grids import resolve_ranges, single_range, windows
 
 D = dt.date
@@ -59,7 +58,6 @@ def test_leap_day_falls_to_feb_28(spark):
     req = spark.createDataFrame([(D(2024, 2, 29), 1), (D(2024, 2, 29), 4), (D(2024, 2, 29), 0)], "as_of date, years int")
     got = {r.years: r.range_start for r in resolve_ranges(req).collect()}
     assert got == {1: D(2023, 2, 28), 4: D(2020, 2, 29), 0: D(2024, 2, 29)}
-    assert years_before(D(2024, 2, 29), 1) == D(2023, 2, 28)
 
 
 def test_explicit_start_wins_and_inverted_start_raises(spark):

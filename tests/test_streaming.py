@@ -6,6 +6,7 @@ from tests.conftest import sql_rows, rows_of
 from windfill.datasets import SHARE_FLOAT, UNLOCK_FEED
 from windfill.jobs import oracle_sql as q
 from windfill.jobs.defaults import RANGE_END, RANGE_START
+from windfill.operators.consolidate import live_rows
 from windfill.session import new_dir
 from windfill.sources.store import Store
 from windfill.streaming.consolidate import current, stream_consolidate
@@ -65,3 +66,19 @@ def test_stream_consolidate_out_of_order_equals_keep_last(spark, sf0001):
         "ts_code", "float_date", "holder_name", "share_type", "ann_date", "float_share", "float_ratio", "published_at", "pub_seq",
     )
     assert rows_of(got) == sql_rows(sf0001, q.STREAM_CONSOLIDATE_SHARE_FLOAT_SQL)
+
+
+def test_consolidation_sees_every_batch_of_a_window(spark, sf0001):
+    """Two streams share a store; the live-entry rule still finds the rows of all their batches."""
+    root = new_dir(spark, "streams")
+    feed = spark.read.schema(UNLOCK_FEED).parquet(f"{sf0001}/unlock_feed.parquet")
+    store = Store(spark, f"{root}/store")
+    feed.where("pub_seq % 2 = 0").repartition(2).write.parquet(f"{root}/a")
+    feed.where("pub_seq % 2 = 1").repartition(1).write.parquet(f"{root}/b")
+    for name in "ab":
+        stream_ingest(spark, f"{root}/{name}", UNLOCK_FEED, SHARE_FLOAT, store, f"{root}/ck-{name}", RANGE_START, RANGE_END, max_files_per_trigger=1)
+    live = live_rows(store.raw("share_float"), store.manifest(), "share_float")
+    got = live.select(
+        "window_start", "window_end", "pub_seq", "ts_code", "ann_date", "float_date", "holder_name", "share_type", "float_share", "float_ratio",
+    )
+    assert rows_of(got) == sql_rows(sf0001, q.STREAM_INGEST_SHARE_FLOAT_SQL)

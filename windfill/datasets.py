@@ -34,10 +34,6 @@ class DatasetSpec:
     def column_names(self) -> list[str]:
         return [f.name for f in self.columns.fields]
 
-    @property
-    def is_event(self) -> bool:
-        return self.date_column is not None
-
 
 # Default column lists, in the vendor's order.
 STOCK_BASIC_COLUMNS = schema(
@@ -70,7 +66,6 @@ SHARE_FLOAT_THRESHOLD = 5500
 # Default lookback of a backfill whose start is not given.
 DEFAULT_YEARS = 5
 # Rate limit of the vendor API, requests per minute.
-DEFAULT_RPM = 200
 
 STOCK_BASIC = DatasetSpec("stock_basic", STOCK_BASIC_COLUMNS, STOCK_BASIC_KEYS)
 STOCK_COMPANY = DatasetSpec("stock_company", STOCK_COMPANY_COLUMNS, STOCK_COMPANY_KEYS)
@@ -109,7 +104,6 @@ MANIFEST = schema(
     ("run_id", L), ("dataset", S), ("window_start", D), ("window_end", D), ("status", S),
     ("raw_rows", L), ("rows", L), ("finished_at", TS),
 )
-STATUSES = ("landed", "skipped", "split", "failed")
 
 # Run summary and checkpoint shapes.
 SUMMARY = schema(("dataset", S), ("windows", L), ("rows", L), ("files", L))

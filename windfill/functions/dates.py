@@ -89,16 +89,6 @@ def local_date(col: Column | str, tz: str = MARKET_TZ) -> Column:
     return F.to_date(F.convert_timezone(None, F.lit(tz), _c(col).cast("timestamp")))
 
 
-def years_before(day: dt.date, years: int) -> dt.date:
-    """The same month and day ``years`` earlier; Feb 29 falls to Feb 28."""
-    if years < 0:
-        raise ValueError("years must not be negative")
-    try:
-        return day.replace(year=day.year - years)
-    except ValueError:
-        return day.replace(year=day.year - years, day=28)
-
-
 def today_in(tz: str = MARKET_TZ) -> dt.date:
     """Today's date in ``tz``, the default run date."""
     return dt.datetime.now(ZoneInfo(tz)).date()

@@ -63,8 +63,9 @@ def quarantine_bad_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine every malformed date value of the feeds with its reason (``empty``,
     ``legacy_float`` or ``other``), so that no row drops out of windowing unseen."""
     store = Store(spark, new_dir(spark, "quarantine"))
-    store.quarantine("bad_dates", bad_dates(spark, folder), new_run_id())
-    return store.quarantined("bad_dates").select("source", "pub_seq", "column_name", "value", "reason")
+    bad = bad_dates(spark, folder)
+    store.quarantine("bad_dates", bad, new_run_id())
+    return store.quarantined("bad_dates", bad.schema).select("source", "pub_seq", "column_name", "value", "reason")
 
 
 def dedup_keep_last(spark: SparkSession, folder: str) -> DataFrame:

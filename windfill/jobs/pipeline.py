@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from windfill.datasets import DATASETS, DEFAULT_YEARS, FEED_SCHEMAS, SHARE_FLOAT_THRESHOLD, spec
-from windfill.functions.dates import today_in, years_before
+from windfill.plans.grids import resolve_ranges
+from windfill.functions.dates import today_in
 from windfill.jobs.dimensions import ingest_stock_basic, ingest_stock_company
 from windfill.operators.consolidate import consolidate
 from windfill.operators.landing import backfill
@@ -49,7 +50,11 @@ def ingest_all(
         spec(name)
     as_of = as_of or today_in()
     end = end or as_of
-    start = start or years_before(end, DEFAULT_YEARS)
+    if start is None:
+        asked_range = spark.createDataFrame([(end, DEFAULT_YEARS)], "as_of date, years int")
+        start = resolve_ranges(asked_range).first()["range_start"]
+    if start > end:
+        raise ValueError(f"the range starts after its end: {start} > {end}")
     summaries: list[DataFrame] = []
     for name in DATASETS:
         if name not in asked:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from windfill.functions.dates import parse_date, text_range_prefilter
 
-LIST_STATUSES = ("L", "D", "P")
 
 
 def filter_list_status(df: DataFrame, status: str | None) -> DataFrame:

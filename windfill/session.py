@@ -48,23 +48,3 @@ def _fs(spark: SparkSession, path: str):
 def exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
-
-
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path``; none when it does not exist."""
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
-
-
-def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
-    """Full paths of the files directly under ``path`` that end with ``suffix``."""
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return sorted(
-        s.getPath().toString()
-        for s in fs.listStatus(jpath)
-        if s.isFile() and s.getPath().getName().endswith(suffix)
-    )

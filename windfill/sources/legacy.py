@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from windfill.datasets import RAW_PREFIX, RAW_SCHEMAS
 from windfill.functions.dates import repair_legacy_date
-from windfill.sources.tables import bind_by_header, read_csv_records
+from windfill.sources.tables import bind_by_header, csv_width, read_csv_records
 
 # Date columns of each dataset that old files may carry as float text.
 LEGACY_DATE_COLUMNS = {
@@ -30,12 +30,13 @@ def legacy_data_schema(dataset: str) -> T.StructType:
     return T.StructType([f for f in RAW_SCHEMAS[dataset].fields if f.name not in prefix])
 
 
-def import_legacy_raw(spark: SparkSession, folder: str, dataset: str, extra_width: int = 4) -> DataFrame:
+def import_legacy_raw(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
     """Every record of ``folder``'s ``<dataset>_*.csv`` files as (window_start, window_end,
     _row, data columns)."""
     data = legacy_data_schema(dataset)
-    width = len(data.fields) + extra_width
-    recs = read_csv_records(spark, f"{folder.rstrip('/')}/{dataset}_*.csv", width)
+    files = f"{folder.rstrip('/')}/{dataset}_*.csv"
+    width = csv_width(spark, files, data)
+    recs = read_csv_records(spark, files, width)
     bound = bind_by_header(recs, data, width)
     dates = LEGACY_DATE_COLUMNS.get(dataset, ())
     cols = [repair_legacy_date(f.name).alias(f.name) if f.name in dates else F.col(f.name) for f in data.fields]

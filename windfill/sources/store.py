@@ -84,8 +84,8 @@ class Store:
             frames.append(self.spark.read.schema(MANIFEST).parquet(own))
         batches = self.path("manifest_batches")
         if session.exists(self.spark, batches):
-            sch = T.StructType(MANIFEST.fields + [T.StructField("batch_id", T.LongType(), True)])
-            frames.append(self.spark.read.schema(sch).parquet(batches).drop("batch_id"))
+            sch = T.StructType(MANIFEST.fields + [T.StructField("feed", T.StringType()), T.StructField("batch_id", T.LongType())])
+            frames.append(self.spark.read.schema(sch).parquet(batches).drop("feed", "batch_id"))
         if not frames:
             return self.spark.createDataFrame([], MANIFEST)
         out = frames[0]
@@ -108,7 +108,7 @@ class Store:
                 for f in sch.fields if f.name != "run_id"]
         rows.select(*cols).write.mode("overwrite").parquet(self.path("raw", dataset, f"run_id={batch_id}"))
         entries.select(*[F.col(f.name).cast(f.dataType) for f in MANIFEST.fields]).write.mode("overwrite").parquet(
-            self.path("manifest_batches", f"batch_id={batch_id}")
+            self.path("manifest_batches", f"feed={dataset}", f"batch_id={batch_id}")
         )
 
     # -- curated tables ----------------------------------------------------------------------
@@ -182,9 +182,12 @@ class Store:
             self.path("quarantine", name)
         )
 
-    def quarantined(self, name: str) -> DataFrame | None:
+    def quarantined(self, name: str, sch: T.StructType | None = None) -> DataFrame | None:
+        """The quarantined rows; with a declared ``sch`` also when no row was ever bad."""
         p = self.path("quarantine", name)
-        return self.spark.read.parquet(p) if session.exists(self.spark, p) else None
+        if not session.exists(self.spark, p):
+            return None if sch is None else self.spark.createDataFrame([], sch)
+        return (self.spark.read if sch is None else self.spark.read.schema(sch)).parquet(p)
 
 
 def given_zone(spark: SparkSession, root: str, folder: str) -> Store:

@@ -18,7 +18,7 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """A source table of ``folder`` read with its declared schema (columns bind by name)."""
     schema = schema or SOURCE_TABLES[name]
-    return spread(spark.read.schema(schema).parquet(table_path(folder, name)))
+    return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
@@ -29,18 +29,6 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spread(df: DataFrame, min_bytes: int = 4 << 20) -> DataFrame:
-    """Spread an input of at least ``min_bytes`` that arrives in fewer splits than the cluster
-    has cores (one large row group, a few big files) round-robin over all cores, so the stages
-    after the scan run in parallel. Inputs with enough splits, and small ones, pass unchanged;
-    at scale this adds nothing."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size < min_bytes or df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
@@ -109,7 +97,17 @@ def bind_by_header(recs: DataFrame, schema: T.StructType, width: int) -> DataFra
     return j.select("_file", (F.col("_rec") - 1).alias("_row"), *cols)
 
 
-def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructType, extra_width: int = 4) -> DataFrame:
+def csv_width(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType) -> int:
+    """How many columns the widest header has, from the lines that name a column of ``schema``: no
+    column is lost however many others stand before it."""
+    named = F.lit(False)
+    for f in schema.fields:
+        named = named | F.col("value").contains(f.name)
+    lines = spark.read.text([paths] if isinstance(paths, str) else list(paths)).where(named)
+    return max(len(schema.fields), lines.agg(F.max(F.size(F.split("value", ",")))).first()[0] or 0)
+
+
+def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructType) -> DataFrame:
     """CSV files read back with a declared schema, binding columns by header name."""
-    width = len(schema.fields) + extra_width
+    width = csv_width(spark, path, schema)
     return bind_by_header(read_csv_records(spark, path, width), schema, width).drop("_file", "_row")
