@@ -3,6 +3,7 @@ credentials are made up for the tests."""
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,6 +82,24 @@ def test_near_copies_and_shared_passages(spark):
     assert set(texts[5][found[5].start:found[5].stop].split()) <= set(passage.split())
 
 
+def test_near_copy_classes_equal_comparing_all_pairs(spark):
+    base, rng, texts = prose(20, 100).split(), random.Random(21), []
+    for _ in range(90):
+        words = list(base)
+        for k in rng.sample(range(100), rng.randint(0, 5)):
+            words[k] = rng.choice(VOCABULARY)
+        texts.append(" ".join(words))
+    bags = [Counter(tuple(w[i:i + 5]) for i in range(96)) for w in map(str.split, texts)]
+    want = list(range(90))
+    for i in range(90):
+        for j in range(i):
+            if (bags[i] & bags[j]).total() >= 0.8 * (bags[i] | bags[j]).total() and want[i] != want[j]:
+                low, high = sorted((want[i], want[j]))
+                want = [low if c == high else c for c in want]
+    assert 3 < len(set(want)) < 80
+    assert {r.doc_id: r.class_id for r in near_copies.find_classes(table(spark, texts)).collect()} == dict(enumerate(want))
+
+
 def test_leaks_verbatim_and_reworded(spark):
     item = prose(8, 30).split()
     reworded = [w if k % 5 else "changed" for k, w in enumerate(item)]

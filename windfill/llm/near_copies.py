@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windfill.llm import text
@@ -23,7 +23,6 @@ RUN_WORDS = 5
 #: At an overlap of 0.8 two documents share none of 30 bands of 5 once in 150,000 pairs.
 BANDS, BAND_ROWS = 30, 5
 PLACES = BANDS * BAND_ROWS
-PIVOTS = 16
 
 
 def runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -109,28 +108,27 @@ def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         overlap = np.zeros(b.num_rows)
         for k, (left, right) in enumerate(zip(b.column("bag"), b.column("other_bag"))):
-            x, y = (np.frombuffer(v.as_buffer(), np.uint32) for v in (left, right))
-            if min(len(x), len(y)) >= 0.6 * max(len(x), len(y), 1):
-                both = np.concatenate([x, y])
-                both.sort(kind="stable")
-                common = np.count_nonzero(both[1:] == both[:-1])
-                overlap[k] = common / max(1, len(both) - common)
+            both = np.concatenate([np.frombuffer(v.as_buffer(), np.uint32) for v in (left, right)])
+            both.sort(kind="stable")
+            common = np.count_nonzero(both[1:] == both[:-1])
+            overlap[k] = common / max(1, len(both) - common)
         yield pa.RecordBatch.from_arrays([b.column("id"), b.column("other"), pa.array(overlap)], ["id", "other", "overlap"])
 
 
 def _measure(pairs: DataFrame, bags: DataFrame) -> DataFrame:
-    """The exact overlap of each pair (``id``, ``other``), where it is 0.6 or more."""
+    """The exact overlap of each pair (``id``, ``other``)."""
     kind = dict(bags.dtypes)["id"]
     other = bags.select(F.col("id").alias("other"), F.col("bag").alias("other_bag"))
     return pairs.join(bags, "id").join(other, "other").select("id", "other", "bag", "other_bag").mapInArrow(
         _compare, f"id {kind}, other {kind}, overlap double"
-    ).where("overlap >= 0.6")
+    )
 
 
-def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``id`` and ``class`` (the least id that it is linked to over any number of steps). Each turn
-    passes the least class on to neighbours and then skips ahead to that class's own class."""
-    spark = nodes.sparkSession
+def components(links: DataFrame) -> DataFrame:
+    """``id`` and ``class`` (the least id that it is linked to over any number of steps) of all that
+    have links. Each turn passes the least class on to neighbours and then skips ahead to that
+    class's own class."""
+    spark = links.sparkSession
     both = links.select("id", "other").unionAll(links.select(F.col("other").alias("id"), F.col("id").alias("other"))).distinct()
     both = stage(both, new_dir(spark, "links"))
     labels = stage(both.groupBy("id").agg(F.least("id", F.min("other")).alias("class")), new_dir(spark, "classes"))
@@ -143,20 +141,28 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         moved = stage(moved, new_dir(spark, "classes"))
         labels = moved.drop("was")
         if moved.where(F.col("class") != F.col("was")).isEmpty():
-            return nodes.join(labels, "id", "left").select("id", F.coalesce("class", "id").alias("class"))
+            return labels
+
+
+def _merge(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes of all ids after joining those that ``links`` connect."""
+    if links.isEmpty():
+        return classes
+    mine, theirs = classes.select("id", F.col("class").alias("mine")), classes.select(F.col("id").alias("other"), F.col("class").alias("theirs"))
+    between = links.join(mine, "id").join(theirs, "other").select(F.col("mine").alias("id"), F.col("theirs").alias("other")).where("id <> other")
+    joined = components(between).select(F.col("id").alias("class"), F.col("class").alias("into"))
+    merged = classes.join(joined, "class", "left").select("id", F.coalesce("into", "class").alias("class"))
+    return stage(merged, new_dir(classes.sparkSession, "classes"))
 
 
 def find_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """``doc_id``, ``class_id`` (least id of its class) and ``copy_of`` (least id with the very same
     words) of every document. Documents are in one class when links of ``least`` overlap join them.
 
-    Within a bucket not all pairs are compared. All members are compared with one pivot, those not
-    linked to it go on with others until none are left. A link between a member linked to a
-    pivot and one that isn't would be missed by that; but 1 - overlap is a metric, so the second one
-    then overlaps the pivot by 2 * least - 1 or more. If its class still differs, such a member is
-    compared with those linked to the pivot: with all of them up to ``PIVOTS``, and with as many at a
-    time for as long as that finds links where there are more, since a group of near copies can hold
-    any share of all documents.
+    Classes need no more links than hold them together, so a bucket's members first meet one of them,
+    its lead. What could still link different classes of a bucket is then searched by rare runs
+    (``_across_classes``), so that no link between classes is lost and a large group isn't compared
+    member by member.
 
     Texts without words are copies of nothing; texts under five words only have exact copies. An empty
     table gives an empty result; repeated rows keep their number.
@@ -174,57 +180,54 @@ def find_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     bags = text.text_of(docs).join(broadcast_if_small(involved), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     bags = stage(bags.mapInArrow(_bags, f"id {kind}, bag binary"), new_dir(spark, "bags"))
 
-    measured, turn = None, 0
-    while not members.isEmpty():
-        sizes = members.groupBy("key").agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", "key")).alias("lead")).where("n > 1")
-        crowd = members.join(sizes, "key")
-        if turn:
-            pick = F.pmod(F.xxhash64("id", "key", F.lit(turn)), F.ceil(F.col("n") / PIVOTS)) == 0
-            pivots = crowd.where(pick | (F.col("id") == F.col("lead"))).select("key", F.col("id").alias("other"))
-            pairs = members.join(pivots, "key")
-        else:
-            pairs = crowd.withColumnRenamed("lead", "other")
-        pairs = stage(pairs.select("key", "id", "other"), new_dir(spark, "pairs"))
-        new = _measure(pairs.where("id <> other").select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")).distinct(), bags)
-        new = stage(new, new_dir(spark, "overlaps"))
-        measured = new if measured is None else measured.unionAll(new)
-        linked = new.where(F.col("overlap") >= least)
-        linked = linked.select("id", "other").unionAll(linked.select(F.col("other").alias("id"), F.col("id").alias("other")))
-        done = pairs.where("id = other").select("key", "id").unionAll(pairs.join(linked, ["id", "other"], "left_semi").select("key", "id"))
-        members = stage(pairs.select("key", "id").distinct().join(done.distinct(), ["key", "id"], "left_anti"), new_dir(spark, "buckets"))
-        turn += 1
-
-    nodes = texts.select("id")
-    if measured is None:
-        classes = nodes.withColumn("class", F.col("id"))
-    else:
-        links = measured.where(F.col("overlap") >= least).select("id", "other")
-        classes, turn = components(nodes, links), 0
-        while not (missed := stage(_beside_pivots(measured, classes, bags, least, turn), new_dir(spark, "links"))).isEmpty():
-            links, turn = links.unionAll(missed), turn + 1
-            classes = components(nodes, links)
+    classes = texts.select("id", F.col("id").alias("class"))
+    leads = members.groupBy("key").agg(F.min_by("id", F.xxhash64("id", "key")).alias("other"))
+    led = members.join(leads, "key").where("id <> other").select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other"))
+    links = stage(_measure(led.distinct(), bags).where(F.col("overlap") >= least), new_dir(spark, "links"))
+    classes = _merge(classes, links)
+    links = _measure(_across_classes(members, classes, bags, least), bags).where(F.col("overlap") >= least)
+    classes = _merge(classes, stage(links, new_dir(spark, "links")))
+
     copies = texts.join(classes, "id").select("print", "n_words", F.col("id").alias("copy_of"), F.col("class").alias("class_id"))
     return signed.drop("keys").join(copies, ["print", "n_words"], "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("copy_of", "doc_id").alias("copy_of")
     )
 
 
-def _beside_pivots(measured: DataFrame, classes: DataFrame, bags: DataFrame, least: float, turn: int) -> DataFrame:
-    """Links between texts of different classes of which one is linked to a pivot that the other
-    only comes near to. The texts linked to a pivot are dealt into parts of about ``PIVOTS``, and each
-    text near it meets one part a turn."""
-    ways = measured.unionAll(measured.select(F.col("other").alias("id"), F.col("id").alias("other"), "overlap"))
-    of, theirs = classes.select("id", F.col("class").alias("mine")), classes.select(F.col("id").alias("other"), F.col("class").alias("theirs"))
-    near = ways.where((F.col("overlap") < least) & (F.col("overlap") >= 2 * least - 1)).join(of, "id").join(theirs, "other").where("mine <> theirs")
-    linked = ways.where(F.col("overlap") >= least)
-    parts = linked.groupBy("other").agg(F.ceil(F.count("*") / PIVOTS).alias("parts"))
-    near = near.join(parts, "other").select(
-        F.col("id").alias("left"), "other", F.col("overlap").alias("near"), F.pmod(F.xxhash64("id", "other") + turn, F.col("parts")).alias("part")
-    )
-    linked = linked.join(parts, "other").select("id", "other", "overlap", F.pmod(F.xxhash64("id", F.lit("part")), F.col("parts")).alias("part"))
-    pairs = near.join(linked, ["other", "part"]).where(F.col("overlap") <= F.col("near") + 1 - least + 1e-9)
-    pairs = pairs.select(F.least("left", "id").alias("id"), F.greatest("left", "id").alias("other")).distinct()
-    return _measure(pairs, bags).where(F.col("overlap") >= least).select("id", "other")
+def _runs_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in batches:
+        for k, bag in enumerate(b.column("bag")):
+            numbers = np.frombuffer(bag.as_buffer(), np.int32)
+            one = pa.array(np.full(len(numbers), k))
+            yield pa.RecordBatch.from_arrays(
+                [b.column("id").take(one), b.column("class").take(one), pa.array(np.full(len(numbers), len(numbers), np.int32)), pa.array(numbers)],
+                ["id", "class", "size", "run"],
+            )
+
+
+def _across_classes(members: DataFrame, classes: DataFrame, bags: DataFrame, least: float) -> DataFrame:
+    """Pairs (``id``, ``other``) of different classes that may overlap by ``least``, among the texts
+    whose buckets hold several classes.
+
+    With the runs of every text in one order, rarest first, two texts that overlap by ``least`` share
+    a run among the first 1 - ``least`` of each, and enough runs follow the first such one in both. So a
+    text with that much of its own meets nobody, however many texts share the rest.
+    """
+    spark = members.sparkSession
+    tagged = members.join(classes, "id")
+    mixed = tagged.groupBy("key").agg(F.min("class").alias("first"), F.max("class").alias("last")).where("first <> last").select("key")
+    open_texts = tagged.join(mixed, "key", "left_semi").select("id", "class").distinct()
+    kind = dict(bags.dtypes)["id"]
+    found = bags.join(open_texts, "id").mapInArrow(_runs_of, f"id {kind}, class {kind}, size int, run int")
+    found = stage(found, new_dir(spark, "runs"))
+    known = found.groupBy("run").agg(F.count("*").alias("n"), F.min("class").alias("first"), F.max("class").alias("last")).where("n > 1")
+    from_here = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("n"), F.desc("run")))
+    rare = found.join(known, "run").withColumn("rest", from_here).where((F.col("rest") >= F.ceil(least * F.col("size") - 1e-6)) & (F.col("first") != F.col("last")))
+    rare = stage(rare.select("run", "id", "class", "size", "rest"), new_dir(spark, "rare-runs"))
+    other = rare.select("run", *[F.col(c).alias(a) for c, a in (("id", "other"), ("class", "theirs"), ("size", "other_size"), ("rest", "other_rest"))])
+    enough = F.least("rest", "other_rest") >= least / (1 + least) * (F.col("size") + F.col("other_size")) - 1e-6
+    pairs = rare.join(other, "run").where((F.col("id") < F.col("other")) & (F.col("class") != F.col("theirs")) & enough)
+    return stage(pairs.select("id", "other").distinct(), new_dir(spark, "pairs"))
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
