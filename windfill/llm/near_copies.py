@@ -159,8 +159,8 @@ def find_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """``doc_id``, ``class_id`` (least id of its class) and ``copy_of`` (least id with the very same
     words) of every document. Documents are in one class when links of ``least`` overlap join them.
 
-    Classes need no more links than hold them together, so a bucket's members first meet one of them,
-    its lead. What could still link different classes of a bucket is then searched by rare runs
+    Classes need no more links than hold them together, so a bucket's members first meet two of them,
+    its leads, picked alike in all buckets of a group. What could still link different classes of a bucket is then searched by rare runs
     (``_across_classes``), so that no link between classes is lost and a large group isn't compared
     member by member.
 
@@ -181,10 +181,11 @@ def find_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     bags = stage(bags.mapInArrow(_bags, f"id {kind}, bag binary"), new_dir(spark, "bags"))
 
     classes = texts.select("id", F.col("id").alias("class"))
-    leads = members.groupBy("key").agg(F.min_by("id", F.xxhash64("id", "key")).alias("other"))
-    led = members.join(leads, "key").where("id <> other").select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other"))
-    links = stage(_measure(led.distinct(), bags).where(F.col("overlap") >= least), new_dir(spark, "links"))
-    classes = _merge(classes, links)
+    for pick in (F.min_by, F.max_by):
+        leads = members.groupBy("key").agg(pick("id", F.xxhash64("id")).alias("lead")).join(classes.select(F.col("id").alias("lead"), F.col("class").alias("lead_class")), "lead")
+        led = members.join(leads, "key").join(classes, "id").where(F.col("class") != F.col("lead_class"))
+        led = stage(led.select(F.least("id", "lead").alias("id"), F.greatest("id", "lead").alias("other")).distinct(), new_dir(spark, "pairs"))
+        classes = _merge(classes, stage(_measure(led, bags).where(F.col("overlap") >= least), new_dir(spark, "links")))
     links = _measure(_across_classes(members, classes, bags, least), bags).where(F.col("overlap") >= least)
     classes = _merge(classes, stage(links, new_dir(spark, "links")))
 
