@@ -3,13 +3,14 @@
 import os
 
 from tests.conftest import sql_rows, rows_of
+from tests.helpers import feed, unlock
 from windfill.datasets import SHARE_FLOAT, UNLOCK_FEED
 from windfill.jobs import oracle_sql as q
 from windfill.jobs.defaults import RANGE_END, RANGE_START
 from windfill.operators.consolidate import live_rows
 from windfill.session import new_dir
 from windfill.sources.store import Store
-from windfill.streaming.consolidate import current, stream_consolidate
+from windfill.streaming.consolidate import current, merge_batch, stream_consolidate
 from windfill.streaming.ingest import landed_rows, stream_ingest
 
 
@@ -82,3 +83,19 @@ def test_consolidation_sees_every_batch_of_a_window(spark, sf0001):
         "window_start", "window_end", "pub_seq", "ts_code", "ann_date", "float_date", "holder_name", "share_type", "float_share", "float_ratio",
     )
     assert rows_of(got) == sql_rows(sf0001, q.STREAM_INGEST_SHARE_FLOAT_SQL)
+
+
+def test_stream_continues_an_existing_table(spark):
+    """What a table held stays unless the feed has its key, and a replayed batch changes nothing."""
+    root = new_dir(spark, "continue")
+    store = Store(spark, f"{root}/store")
+    old = feed(spark, [unlock(1, "20240102", holder="stays"), unlock(2, "20240102", holder="corrected")])
+    store.replace_curated("share_float", old.drop("pub_seq", "published_at"))
+    first = feed(spark, [unlock(3, "20240102", holder="corrected", share=7.0), unlock(4, "2024-01-02", holder="no date")])
+    merge_batch(store, SHARE_FLOAT, first, 0, "a")
+    merge_batch(store, SHARE_FLOAT, feed(spark, [unlock(5, "20240103", holder="another stream")]), 0, "b")
+    version = store.curated_version("share_float")
+    merge_batch(store, SHARE_FLOAT, first, 0, "a")
+    assert store.curated_version("share_float") == version
+    got = {(r["holder_name"], r["float_share"], r["pub_seq"]) for r in current(store, SHARE_FLOAT, UNLOCK_FEED).collect()}
+    assert got == {("stays", 1.0, None), ("corrected", 7.0, 3), ("another stream", 1.0, 5)}

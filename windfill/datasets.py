@@ -117,6 +117,7 @@ SOURCE_TABLES = {
     "landed_unlocks": LANDED_UNLOCKS,
     "landed_appointments": LANDED_APPOINTMENTS,
     "fetch_log": MANIFEST,
+    "outage_log": MANIFEST,
 }
 
 

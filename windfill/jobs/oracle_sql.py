@@ -440,3 +440,98 @@ plan AS (
 SELECT * FROM plan p WHERE NOT EXISTS (
   SELECT 1 FROM m WHERE m.status IN ('landed', 'split') AND m.dataset = p.dataset
     AND m.window_start = p.window_start AND m.window_end = p.window_end)"""
+
+UNLOCK_CALENDAR_SQL = f"""
+WITH f AS (
+  SELECT * REPLACE (upper(ts_code) AS ts_code,
+                    replace(replace(replace(replace(holder_name, ' ', ''), '\u3000', ''), '（', '('), '）', ')') AS holder_name)
+  FROM unlock_feed WHERE {valid_date('float_date')} IS NOT NULL),
+k AS (SELECT * FROM f QUALIFY row_number() OVER (
+        PARTITION BY ts_code, float_date, holder_name, share_type, ann_date ORDER BY published_at DESC, pub_seq DESC) = 1),
+s AS (SELECT upper(ts_code) AS ts_code, name, industry FROM security_list
+      QUALIFY row_number() OVER (PARTITION BY upper(ts_code) ORDER BY resp_row DESC) = 1)
+SELECT k.ts_code, {valid_date('float_date')} AS float_date, any_value(s.name) AS name, any_value(s.industry) AS industry,
+       count(*) AS records, sum(float_share) AS float_share, sum(float_ratio) AS float_ratio
+FROM k LEFT JOIN s USING (ts_code) GROUP BY 1, 2"""
+
+UNLOCK_REVISIONS_SQL = """
+WITH one AS (
+  SELECT * FROM unlock_feed QUALIFY row_number() OVER (
+    PARTITION BY ts_code, float_date, holder_name, share_type, ann_date, published_at ORDER BY pub_seq DESC) = 1),
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR float_share IS DISTINCT FROM lag(float_share) OVER w
+            OR float_ratio IS DISTINCT FROM lag(float_ratio) OVER w AS opens
+  FROM one WINDOW w AS (PARTITION BY ts_code, float_date, holder_name, share_type, ann_date ORDER BY published_at))
+SELECT ts_code, float_date, holder_name, share_type, ann_date, row_number() OVER w AS version, float_share, float_ratio,
+       published_at AS valid_from, lead(published_at) OVER w AS valid_to
+FROM marked WHERE opens WINDOW w AS (PARTITION BY ts_code, float_date, holder_name, share_type, ann_date ORDER BY published_at)"""
+
+OFFICERS_IN_POST_SQL = f"""
+WITH f AS (
+  SELECT ts_code, replace(replace(name, ' ', ''), '\u3000', '') AS name, title, {valid_date('begin_date')} AS begin_date,
+         {valid_date('end_date')} AS end_date, published_at, pub_seq
+  FROM appointment_feed),
+posts AS (
+  SELECT ts_code, name, title, begin_date,
+         last(end_date ORDER BY published_at, pub_seq) FILTER (WHERE end_date IS NOT NULL) AS end_date
+  FROM f WHERE name IS NOT NULL AND title IS NOT NULL AND begin_date IS NOT NULL GROUP BY ALL)
+SELECT * FROM posts WHERE begin_date <= DATE '2024-12-31' AND (end_date IS NULL OR end_date >= DATE '2024-12-31')"""
+
+RETRY_FAILED_WINDOWS_SQL = f"""
+WITH m AS (SELECT DISTINCT * FROM outage_log),
+failed AS (
+  SELECT dataset, window_start, window_end FROM m GROUP BY ALL
+  HAVING max(finished_at) FILTER (WHERE status = 'failed')
+         >= coalesce(max(finished_at) FILTER (WHERE status IN ('landed', 'split')), TIMESTAMPTZ '1970-01-01 00:00:00+00')),
+feed AS (
+  SELECT 'share_float' AS dataset, {valid_date('float_date')} AS day,
+         struct_pack(a := ts_code, b := float_date, c := holder_name, d := share_type, e := ann_date, f := '')::VARCHAR AS key
+  FROM unlock_feed
+  UNION ALL
+  SELECT 'stk_managers', {valid_date('ann_date')},
+         struct_pack(a := ts_code, b := ann_date, c := name, d := title, e := begin_date, f := end_date)::VARCHAR
+  FROM appointment_feed),
+sized AS (
+  SELECT w.dataset, window_start, window_end, count(key) AS raw_rows
+  FROM failed w LEFT JOIN feed ON feed.dataset = w.dataset AND day BETWEEN window_start AND window_end GROUP BY ALL),
+marked AS (SELECT *, dataset = 'share_float' AND window_start < window_end AND raw_rows >= 5500 AS full_window FROM sized),
+fetched AS (
+  SELECT dataset, window_start, window_end FROM marked WHERE NOT full_window
+  UNION
+  SELECT dataset, d::DATE, d::DATE FROM (
+    SELECT dataset, unnest(generate_series(window_start, window_end, INTERVAL 1 DAY)) AS d FROM marked WHERE full_window))
+SELECT w.dataset, window_start, window_end, 'landed' AS status, count(key) AS raw_rows, count(DISTINCT key) AS rows
+FROM fetched w LEFT JOIN feed ON feed.dataset = w.dataset AND day BETWEEN window_start AND window_end GROUP BY ALL
+UNION ALL
+SELECT dataset, window_start, window_end, 'split', raw_rows, NULL FROM marked WHERE full_window"""
+
+COMPACT_RAW_ZONE_SQL = f"""
+WITH {MANIFEST_CTE},
+raw AS (
+  SELECT 'share_float' AS dataset, run_id, window_start, window_end, landed_unlocks::VARCHAR AS line FROM landed_unlocks
+  UNION ALL
+  SELECT 'stk_managers', run_id, window_start, window_end, landed_appointments::VARCHAR FROM landed_appointments),
+copies AS (
+  SELECT dataset, run_id, window_start, window_end, count(*) AS stored_rows, count(DISTINCT line) AS unlike_rows
+  FROM raw GROUP BY ALL),
+marked AS (
+  SELECT c.*, CASE
+    WHEN EXISTS (SELECT 1 FROM ll WHERE ll.dataset = c.dataset AND ll.run_id = c.run_id
+                 AND ll.window_start = c.window_start AND ll.window_end = c.window_end) THEN 'live'
+    WHEN EXISTS (SELECT 1 FROM m WHERE m.status = 'landed' AND m.dataset = c.dataset AND m.run_id = c.run_id
+                 AND m.window_start = c.window_start AND m.window_end = c.window_end) THEN 'superseded'
+    ELSE 'orphan' END AS state
+  FROM copies c)
+SELECT dataset, run_id, window_start, window_end, state, stored_rows,
+       CASE WHEN state = 'live' THEN unlike_rows ELSE 0 END AS kept_rows FROM marked"""
+
+STREAM_UPDATE_CURATED_SHARE_FLOAT_SQL = f"""
+WITH had AS ({CONSOLIDATE_SHARE_FLOAT_SQL}),
+rows AS (
+  SELECT ts_code, ann_date, float_date, holder_name, share_type, float_share, float_ratio, pub_seq, published_at
+  FROM unlock_feed WHERE {valid_date('float_date')} IS NOT NULL
+  UNION ALL BY NAME
+  SELECT ts_code, ann_date, float_date, holder_name, share_type, float_share, float_ratio FROM had)
+SELECT * EXCLUDE (published_at) FROM rows QUALIFY row_number() OVER (
+  PARTITION BY ts_code, float_date, holder_name, share_type, ann_date
+  ORDER BY published_at DESC NULLS LAST, pub_seq DESC NULLS LAST) = 1"""

@@ -23,13 +23,14 @@ from windfill.datasets import (
 )
 from windfill.jobs import dimensions, pipeline
 from windfill.jobs.defaults import RANGE_END, RANGE_START
+from windfill.operators.compact import compact
 from windfill.operators.consolidate import WINDOW_ORDER, consolidate, data_columns, live_rows, upsert
-from windfill.operators.landing import backfill, store_windows
+from windfill.operators.landing import backfill, retry_failed, store_windows
 from windfill.operators.windowing import dated_rows, day_counts, grid_for, window_raw_rows
 from windfill.plans.grids import window_of
 from windfill.session import new_dir, new_run_id
 from windfill.sources.store import Store, given_zone
-from windfill.sources.tables import read_csv, read_parquet, read_table, write_csv, write_parquet
+from windfill.sources.tables import read_csv, read_parquet, read_table, table_path, write_csv, write_parquet
 
 BACKFILL_REPORT = ["window_start", "window_end", "status", "raw_rows", "rows", "truncated"]
 
@@ -229,3 +230,26 @@ def parquet_io(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{new_dir(spark, 'parquet-io')}/unlock_feed"
     write_parquet(read_table(spark, folder, "unlock_feed"), path)
     return read_parquet(spark, path, UNLOCK_FEED)
+
+
+def retry_failed_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetch again what vendor outages left failed in the store of ``outage_log``, for both event
+    datasets; one row per window fetched."""
+    root = new_dir(spark, "retry-failed-windows")
+    store = Store(spark, f"{root}/store", base_manifest=table_path(folder, "outage_log"))
+    reports = []
+    for spec, feed in ((SHARE_FLOAT, "unlock_feed"), (STK_MANAGERS, "appointment_feed")):
+        done = retry_failed(store, read_table(spark, folder, feed), spec, work=f"{root}/work/{spec.name}", run_id=new_run_id())
+        reports.append(done.report.select(F.lit(spec.name).alias("dataset"), "window_start", "window_end", "status", "raw_rows", "rows"))
+    return reports[0].unionByName(reports[1])
+
+
+def compact_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a raw zone without superseded copies, doubled appends and windows of crashed runs; one
+    row per stored copy tells what became of it. Consolidation gives the same rows from both zones."""
+    old, work = _zone(spark, folder, "compact-raw-zone")
+    new = Store(spark, f"{work}/compacted")
+    run_id = new_run_id()
+    reports = [compact(old, new, name, run_id, f"{work}/copies-{name}") for name in (SHARE_FLOAT.name, STK_MANAGERS.name)]
+    new.append_manifest(old.manifest())
+    return reports[0].unionByName(reports[1])

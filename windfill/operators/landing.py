@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from windfill.datasets import DatasetSpec
 from windfill.functions.dates import date_text_reason
 from windfill.operators.dedup import keep_last, number_rows
-from windfill.operators.manifest import checkpoints, live_entries
+from windfill.operators.manifest import checkpoints, failed_windows, live_entries
 from windfill.operators.windowing import dated_rows, day_counts, grid_for, window_raw_rows
 from windfill.sources.store import Store, own_raw_schema
 from windfill.sources.tables import stage
@@ -105,8 +105,8 @@ def plan_windows(
 
 
 def tag_rows(rows: DataFrame, landed: DataFrame, day_col: str = "_day") -> DataFrame:
-    """Give each response row its landing window. Landed windows of one run never overlap,
-    so a row belongs to at most one; their days form a table bounded by the range length."""
+    """Give each response row its landing window, or each of them where a retry fetches a week and
+    one of its days. The windows' days form a table bounded by the range length."""
     days = _days(landed.select("window_start", "window_end"), day_col)
     return rows.join(F.broadcast(days), day_col, "inner")
 
@@ -213,7 +213,6 @@ def backfill(
     if resume:
         start = effective_start(manifest, spec.name, start)
     cols = list(fields) if fields else spec.column_names
-    keys = [k for k in spec.keys if k in cols]
     quarantine_dates(store, feed, spec.date_column, f"bad_dates_{spec.name}", run_id)
     if start > end:
         plan = spark.createDataFrame([], "window_start date, window_end date, status string, raw_rows long, "
@@ -221,12 +220,28 @@ def backfill(
     else:
         counts = stage(day_counts(feed, spec.date_column, start, end), f"{work}/day_counts")
         plan = plan_windows(grid_for(spark, start, end, grain), manifest, counts, spec.name, threshold, force)
+    return _land(store, feed, spec, plan, start, end, work, run_id, cols, threshold)
+
+
+def _land(
+    store: Store,
+    feed: DataFrame,
+    spec: DatasetSpec,
+    plan: DataFrame,
+    start: dt.date,
+    end: dt.date,
+    work: str,
+    run_id: int,
+    cols: Sequence[str],
+    threshold: int | None,
+) -> RunResult:
+    """Land the feed rows of the plan's windows, all within [start, end], and report on them."""
     plan = stage(plan, f"{work}/plan")
     landed = plan.where(F.col("status") == "landed")
     rows = dated_rows(feed, spec.date_column, start, end) if start <= end else feed.where(F.lit(False)).withColumn("_day", F.lit(None).cast("date"))
     lineage = [c for c in FEED_ORDER if c in feed.columns]
     tagged = tag_rows(rows, landed).select("window_start", "window_end", *cols, *lineage)
-    entries = store_windows(store, spec, tagged, plan, run_id, work, keys=keys)
+    entries = store_windows(store, spec, tagged, plan, run_id, work, keys=[k for k in spec.keys if k in cols])
     report = entries.select(
         "window_start", "window_end", "status", "raw_rows", "rows",
         ((F.col("status") == "landed") & F.coalesce(F.col("raw_rows") >= F.lit(threshold if threshold is not None else 2**62), F.lit(False))).alias("truncated"),
@@ -235,6 +250,23 @@ def backfill(
     return RunResult(run_id, report, summarize(spec.name, report))
 
 
+def retry_failed(store: Store, feed: DataFrame, spec: DatasetSpec, *, work: str, run_id: int) -> RunResult:
+    """Fetch again every window of ``spec`` whose last attempt failed, and no other. Windows that
+    reach the dataset's threshold are split into days. The new entries supersede the failures and
+    any older stored copy; without failures nothing is stored."""
+    manifest = store.manifest()
+    failed = failed_windows(manifest.where(F.col("dataset") == spec.name)).select("window_start", "window_end")
+    failed = stage(failed, f"{work}/failed")
+    start, end = failed.agg(F.min("window_start"), F.max("window_end")).first()
+    if start is None:
+        start, end = dt.date(1970, 1, 2), dt.date(1970, 1, 1)
+    counts = stage(day_counts(feed, spec.date_column, start, end), f"{work}/day_counts")
+    plan = plan_windows(failed, manifest, counts, spec.name, spec.threshold, force=True)
+    # A day may have failed itself and also belong to a week that is split now.
+    plan = keep_last(plan, ["window_start", "window_end"], ["parent_start"])
+    return _land(store, feed, spec, plan, start, end, work, run_id, spec.column_names, spec.threshold)
+
+
 def backfill_from_api(
     spark: SparkSession,
     store: Store,

@@ -48,3 +48,10 @@ def _fs(spark: SparkSession, path: str):
 def exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
+
+
+def stream_source(spark: SparkSession, path: str) -> str:
+    """``path`` as a file stream takes it: folders as they are, a single file as a pattern that only
+    it matches."""
+    fs, jpath = _fs(spark, path)
+    return f"{path[:-1]}[{path[-1]}]" if fs.getFileStatus(jpath).isFile() else path

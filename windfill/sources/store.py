@@ -22,6 +22,7 @@ from windfill.datasets import FEED_LINEAGE, MANIFEST, RAW_SCHEMAS, schema
 CURATED_LOG = schema(
     ("dataset", T.StringType()), ("version", T.LongType()), ("rows", T.LongType()),
     ("published", T.BooleanType()), ("written_at", T.TimestampType()),
+    ("feed", T.StringType()), ("batch_id", T.LongType()),
 )
 
 
@@ -74,6 +75,12 @@ class Store:
                 for f in sch.fields if f.name != "run_id"]
         rows.select(*cols).write.mode("append").parquet(self.path("raw", dataset, f"run_id={run_id}"))
 
+    def write_raw(self, dataset: str, rows: DataFrame) -> None:
+        """Write the whole raw zone of ``dataset``, rows of many runs at once, into an empty store."""
+        sch = own_raw_schema(dataset)
+        cols = [(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in sch.fields]
+        rows.select(*cols).write.partitionBy("run_id").parquet(self.path("raw", dataset))
+
     # -- manifest ----------------------------------------------------------------------------
     def manifest(self) -> DataFrame:
         frames = []
@@ -116,40 +123,41 @@ class Store:
         p = self.path("curated_log")
         return self.spark.read.schema(CURATED_LOG).parquet(p) if session.exists(self.spark, p) else None
 
-    def curated_version(self, dataset: str, before: int | None = None) -> int | None:
-        """The published version of ``dataset``'s current table, if any; with ``before``, the
-        latest published version older than that one."""
+    def has_batch(self, dataset: str, feed: str, batch_id: int) -> bool:
+        """Whether a version of ``dataset`` already holds this batch of the stream ``feed``."""
+        log = self._curated_log()
+        mine = (F.col("dataset") == dataset) & (F.col("feed") == feed) & (F.col("batch_id") == batch_id)
+        return log is not None and not log.where(mine).isEmpty()
+
+    def curated_version(self, dataset: str) -> int | None:
+        """The published version of ``dataset``'s current table, if any."""
         log = self._curated_log()
         if log is None:
             return None
-        cond = (F.col("dataset") == dataset) & F.col("published")
-        if before is not None:
-            cond = cond & (F.col("version") < before)
-        row = log.where(cond).agg(F.max("version")).first()
+        row = log.where((F.col("dataset") == dataset) & F.col("published")).agg(F.max("version")).first()
         return None if row is None or row[0] is None else int(row[0])
 
-    def curated(self, dataset: str, sch: T.StructType | None = None, before: int | None = None) -> DataFrame | None:
+    def curated(self, dataset: str, sch: T.StructType | None = None) -> DataFrame | None:
         """The current table of ``dataset``, or None when nothing was published."""
-        v = self.curated_version(dataset, before)
+        v = self.curated_version(dataset)
         if v is None:
             return None
         reader = self.spark.read.schema(sch) if sch is not None else self.spark.read
         return reader.parquet(self.path("curated", dataset, f"v={v}"))
 
     def replace_curated(
-        self, dataset: str, rows: DataFrame, *, skip_empty: bool = False, version: int | None = None
+        self, dataset: str, rows: DataFrame, *, skip_empty: bool = False, batch: tuple[str, int] | None = None
     ) -> int:
         """Write ``rows`` as a new version of the current table and return the row count.
 
         Each call writes a new version folder, so a job may read the current table while it
         writes the next one. The count comes from an observation of the write itself. With
         ``skip_empty`` an empty result is kept as an unpublished version and the previous
-        table stays current.
+        table stays current. ``batch`` names the stream and the batch that the version comes from.
         """
-        if version is None:
-            log = self._curated_log()
-            last = None if log is None else log.where(F.col("dataset") == dataset).agg(F.max("version")).first()[0]
-            version = 0 if last is None else int(last) + 1
+        log = self._curated_log()
+        last = None if log is None else log.where(F.col("dataset") == dataset).agg(F.max("version")).first()[0]
+        version = 0 if last is None else int(last) + 1
         obs = Observation(f"curated_{dataset}_{version}")
         rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
             self.path("curated", dataset, f"v={version}")
@@ -157,7 +165,7 @@ class Store:
         n = int(obs.get["rows"])
         published = not (skip_empty and n == 0)
         entry = self.spark.createDataFrame(
-            [(dataset, version, n, published, dt.datetime.now(dt.timezone.utc))], CURATED_LOG
+            [(dataset, version, n, published, dt.datetime.now(dt.timezone.utc), *(batch or (None, None)))], CURATED_LOG
         )
         entry.coalesce(1).write.mode("append").parquet(self.path("curated_log"))
         return n

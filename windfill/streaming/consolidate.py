@@ -9,20 +9,24 @@ from pyspark.sql import types as T
 from windfill.datasets import DatasetSpec
 from windfill.functions.dates import is_date_text
 from windfill.operators.dedup import keep_last
+from windfill.session import stream_source
 
 FEED_ORDER = ["published_at", "pub_seq"]
 
 
-def merge_batch(store, spec: DatasetSpec, batch: DataFrame, batch_id: int) -> None:
-    """Fold one micro-batch into the curated table: the latest published version older than
-    this batch, united with the batch's valid rows, kept last per key by (published_at,
-    pub_seq), written as version ``batch_id``. The version being read is never overwritten,
-    and a replay rewrites the same version from the same input. State never expires: a
-    correction published later replaces a key whenever it arrives."""
+def merge_batch(store, spec: DatasetSpec, batch: DataFrame, batch_id: int, feed: str) -> None:
+    """Fold one micro-batch of the stream ``feed`` into the current curated table, whoever wrote it:
+    its rows and the batch's valid rows are kept last per key by (published_at, pub_seq) and become
+    the next version. Rows without a publication time, such as those of a batch consolidation, give
+    way to any feed row of their key. A version names its batch in the log, so a replayed batch
+    that was already merged changes nothing. State never expires: a correction published later
+    replaces a key whenever it arrives."""
+    if store.has_batch(spec.name, feed, batch_id):
+        return
     rows = batch.where(is_date_text(spec.date_column))
-    prev = store.curated(spec.name, batch.schema, before=batch_id)
-    both = rows if prev is None else prev.unionByName(rows)
-    store.replace_curated(spec.name, keep_last(both, spec.keys, FEED_ORDER), version=batch_id)
+    current_rows = store.curated(spec.name, batch.schema)
+    both = rows if current_rows is None else current_rows.unionByName(rows)
+    store.replace_curated(spec.name, keep_last(both, spec.keys, FEED_ORDER), batch=(feed, batch_id))
 
 
 def stream_consolidate(
@@ -36,7 +40,7 @@ def stream_consolidate(
     max_files_per_trigger: int | None = None,
     pattern: str | None = None,
 ) -> None:
-    """Read ``source`` (a folder of Parquet files, optionally only those matching ``pattern``)
+    """Read ``source`` (a Parquet file or a folder of them, optionally only those matching ``pattern``)
     as a stream and keep ``spec``'s curated table current; returns when all
     available input is merged. Restarts continue from ``checkpoint``."""
     reader = spark.readStream.schema(schema)
@@ -46,9 +50,9 @@ def stream_consolidate(
         reader = reader.option("pathGlobFilter", pattern)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(store, spec, batch, batch_id)
+        merge_batch(store, spec, batch, batch_id, checkpoint)
 
-    q = reader.parquet(source).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    q = reader.parquet(stream_source(spark, source)).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     q.trigger(availableNow=True).start().awaitTermination()
 
 
