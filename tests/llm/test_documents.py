@@ -108,6 +108,15 @@ def test_leaks_verbatim_and_reworded(spark):
     assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(table(spark, texts), bench).collect()} == {(0, 7), (1, 7)}
 
 
+def test_leaks_cut_off_before_the_end(spark):
+    item = prose(13, 30).split()
+    texts = [f"{prose(14, 50)} {' '.join(item[:24])} {prose(15, 50)}", f"{prose(16, 50)} {' '.join(item[:15])} {prose(17, 50)}", *ODD]
+    docs, answer = table(spark, texts), prose(18, 4)
+    bench = spark.createDataFrame([(1, " ".join(item), None), (2, " ".join(item), answer)], "item_id long, text string, answer string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, bench.drop("answer")).collect()} == {(0, 1), (0, 2)}
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, bench).collect()} == {(0, 1)}
+
+
 def test_mix_meets_targets(spark):
     docs = table(spark, [prose(k, 5 + k % 30) for k in range(300)] + ODD)
     plan = curriculum.plan(docs).collect()

@@ -20,7 +20,6 @@ from windfill.sources.tables import stage, table_path
 #: A passage is two neighbouring blocks of words, so any run of a block's length lies in one passage.
 BLOCK = 24
 PASSAGE = 2 * BLOCK
-ANSWER_WORDS = 5
 LEAST_WORDS = 8
 #: Items handled together: their words are the columns of the TF-IDF matrix.
 ITEMS_AT_ONCE = 5000
@@ -53,7 +52,7 @@ class Items:
             return np.split(found, np.searchsorted(doc, np.arange(1, len(values)))) if values else []
 
         words = hashes([r["text"] or "" for r in rows])
-        answers = [a if len(a) else w[-ANSWER_WORDS:] for a, w in zip(hashes([r["answer"] or "" for r in rows]), words)]
+        answers = hashes([r["answer"] or "" for r in rows])
         kept = [k for k, w in enumerate(words) if len(w) >= LEAST_WORDS]
         vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *[np.concatenate([words[k], answers[k]]) for k in kept]]))
         place = lambda w: np.searchsorted(vocabulary, w)
@@ -253,8 +252,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, near: float = 0.3, shared:
     document has in order (``shared``), for every document that holds a benchmark item.
 
     A passage counts when its latent vector is within ``near`` of the item's, at least ``shared`` of
-    the item's words follow in order there, and so do half of the words of its answer (column
-    ``answer``; without one, the item's last words). Word weights come from all documents, the latent
+    the item's words follow in order there, and so do half of the words of its answer, if it has one
+    (column ``answer``). Word weights come from all documents, the latent
     basis from a sample of ``sample_rows``. Items under eight words can't be told from chance and are
     left out, as is null text. Repeated items are reported under each of their ids.
     """
