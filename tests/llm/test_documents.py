@@ -82,6 +82,16 @@ def test_near_copies_and_shared_passages(spark):
     assert set(texts[5][found[5].start:found[5].stop].split()) <= set(passage.split())
 
 
+def test_copies_that_share_a_header_with_an_earlier_text(spark):
+    header, body = prose(30, 60), prose(31, 200)
+    texts = [f"{header} {prose(32, 50)}", f"{header} {body}", f"{header} {body}"]
+    docs = table(spark, texts)
+    rows = repeated_passages.find_repeats(docs).collect()
+    assert {(r.doc_id, r.first_doc_id) for r in rows} == {(0, 0), (1, 0), (1, 1), (2, 0), (2, 1)}
+    left = {r.doc_id: r.text for r in repeated_passages.remove_repeats(docs).collect()}
+    assert left[0] == texts[0] and left[1].endswith(f" {body}") and len(left[1]) < len(texts[1]) and len(left[2].split()) < 30
+
+
 def test_near_copy_classes_equal_comparing_all_pairs(spark):
     base, rng, texts = prose(20, 100).split(), random.Random(21), []
     for _ in range(90):

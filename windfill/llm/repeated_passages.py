@@ -62,8 +62,9 @@ def _chunk_rows(places: bool):
                 starts, ends, _ = text.words(data, offsets)
                 chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
                 base = chars[offsets[doc]]
-                columns += [pa.array((chars[p] - base).astype(np.int32)) for p in (starts[first], ends[end - 1])]
-                names += ["start", "stop"]
+                around = np.append(0, ends)[first], np.append(starts, len(data))[end]
+                columns += [pa.array((chars[p] - base).astype(np.int32)) for p in (starts[first], ends[end - 1], *around)]
+                names += ["start", "stop", "before", "after"]
             yield pa.RecordBatch.from_arrays(columns, names)
 
     return run
@@ -71,10 +72,11 @@ def _chunk_rows(places: bool):
 
 def find_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``start``, ``stop`` (code points) and ``first_doc_id`` of every passage of
-    ``LEAST_WORDS`` words or more that also stands in another document, overlapping finds merged.
+    ``LEAST_WORDS`` words or more that also stands in another document. Overlapping finds are merged
+    where they have the same first document.
 
-    ``first_doc_id`` is the least id that has part of the passage; where it is the row's own, this is
-    the copy to keep. White space between words doesn't matter. Null and short texts have no
+    ``first_doc_id`` is the least id that has the passage; where it is the row's own, this is the copy
+    to keep, and the document's other passages end before it or start after it. White space between words doesn't matter. Null and short texts have no
     passages; an empty table gives an empty result; a repeated ``doc_id`` counts as one document.
     """
     kind = dict(docs.dtypes)["doc_id"]
@@ -85,15 +87,25 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         .where("first_doc_id <> last").drop("last")
     )
     repeated = stage(repeated, new_dir(docs.sparkSession, "repeated-chunks"))
-    places = source.mapInArrow(_chunk_rows(True), f"doc_id {kind}, digest long, start int, stop int")
+    places = source.mapInArrow(_chunk_rows(True), f"doc_id {kind}, digest long, start int, stop int, before int, after int")
     found = places.join(repeated, "digest").drop("digest")
-    in_order = Window.partitionBy("doc_id").orderBy("start", "stop")
+    # Chunks that start later also stop later, so the nearest own ones bound what is left of a chunk.
+    own = F.col("doc_id") == F.col("first_doc_id")
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    onward = Window.partitionBy("doc_id").orderBy("start", "stop").rowsBetween(*so_far)
+    back = Window.partitionBy("doc_id").orderBy(F.desc("start"), F.desc("stop")).rowsBetween(*so_far)
+    found = found.withColumns({"low": F.max(F.when(own, F.col("after"))).over(onward), "high": F.min(F.when(own, F.col("before"))).over(back)})
+    found = found.select(
+        "doc_id", "first_doc_id",
+        F.when(own, F.col("start")).otherwise(F.greatest("start", "low")).alias("start"),
+        F.when(own, F.col("stop")).otherwise(F.least("stop", "high")).alias("stop"),
+    ).where("start < stop")
+    in_order = Window.partitionBy("doc_id", "first_doc_id").orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     found = found.withColumn("opens", F.coalesce((F.col("start") > reached + 1).cast("int"), F.lit(1)))
     found = found.withColumn("passage", F.sum("opens").over(in_order))
-    return found.groupBy("doc_id", "passage").agg(
-        F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("first_doc_id").alias("first_doc_id")
-    ).drop("passage")
+    merged = found.groupBy("doc_id", "first_doc_id", "passage").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+    return merged.select("doc_id", "start", "stop", "first_doc_id")
 
 
 def remove_repeats(docs: DataFrame, mark: str = "") -> DataFrame:
