@@ -127,6 +127,14 @@ def test_leaks_cut_off_before_the_end(spark):
     assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, bench).collect()} == {(0, 1)}
 
 
+def test_leaks_made_of_common_words(spark):
+    """Words that most passages have weigh nothing, so the latent vectors are empty here."""
+    item = prose(19, 12)
+    docs = table(spark, [f"{prose(20, 30)} {item} {prose(21, 30)}", prose(22, 60)])
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id, r.shared) for r in decontaminate.find_leaks(docs, bench).collect()] == [(0, 7, 1.0)]
+
+
 def test_mix_meets_targets(spark):
     docs = table(spark, [prose(k, 5 + k % 30) for k in range(300)] + ODD)
     plan = curriculum.plan(docs).collect()

@@ -1,6 +1,6 @@
-"""Benchmark items that leaked into documents, also reworded: passages and items are compared in a
-latent space (a truncated singular value decomposition of TF-IDF weights), and near passages are
-checked word by word against the item."""
+"""Benchmark items that leaked into documents, also reworded: passages that share enough words with an
+item are checked word by word against it. How near they are is measured in a latent space (a truncated
+singular value decomposition of TF-IDF weights)."""
 
 from __future__ import annotations
 
@@ -168,16 +168,16 @@ def common_words(passage: np.ndarray, item: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
-def _pieces(words: np.ndarray) -> list[np.ndarray]:
-    """An item longer than a passage is looked up by its parts."""
-    return np.array_split(words, -(-len(words) // PASSAGE))
+def _cosine(vectors: np.ndarray, found: np.ndarray, item: np.ndarray) -> float:
+    """The largest latent cosine between an item and the stretches of its own length in ``found``."""
+    asked, size = vectors[item].sum(0), min(len(item), len(found))
+    sums = np.concatenate([np.zeros((1, len(asked))), np.cumsum(vectors[found], axis=0, dtype=np.float64)])
+    latent = sums[size:] - sums[:-size]
+    return float((latent @ asked / np.maximum(np.linalg.norm(latent, axis=1) * np.linalg.norm(asked), 1e-9)).max())
 
 
-def _search(docs: DataFrame, items: Items, weights: np.ndarray, basis: np.ndarray, near: float, shared: float, kinds: tuple[str, str]) -> DataFrame:
+def _search(docs: DataFrame, items: Items, weights: np.ndarray, basis: np.ndarray, shared: float, kinds: tuple[str, str]) -> DataFrame:
     vectors = (basis * weights[:, None]).astype(np.float32)
-    pieces = [(k, p) for k, w in enumerate(items.words) for p in _pieces(w)]
-    asked = np.array([vectors[p].sum(0) for _, p in pieces])
-    asked /= np.maximum(np.linalg.norm(asked, axis=1, keepdims=True), 1e-9)
     # Whoever shares ``shared`` of an item's words has many of its rarer ones, wherever the others
     # are. An item and a passage more than its length covers hold all of them, so one passage has an
     # even part. ``lists`` and ``holders`` give the items that have each word among their rarer ones.
@@ -185,12 +185,13 @@ def _search(docs: DataFrame, items: Items, weights: np.ndarray, basis: np.ndarra
     for k, w in enumerate(items.words):
         spare = int((1 - shared) * len(w))
         listed += [(t, k) for t in set(w[np.argsort(-weights[w], kind="stable")[: len(w) - spare]].tolist())]
-        needed[k] = max(1, (int(np.ceil(shared * len(w))) - spare) // (len(_pieces(w)) + 1))
+        needed[k] = max(1, (int(np.ceil(shared * len(w))) - spare) // (-(-len(w) // PASSAGE) + 1))
     holders = np.array(sorted(listed), np.int64)
     lists = np.searchsorted(holders[:, 0], np.arange(len(weights) + 1))
     holders = holders[:, 1]
-    seen, of = items.seen(), np.array([k for k, _ in pieces])
-    parts = np.searchsorted(of, np.arange(len(items.words) + 1))
+    seen, flat = items.seen(), np.concatenate(items.words)
+    lengths = np.array([len(w) for w in items.words])
+    starts = np.append(0, np.cumsum(lengths))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text.slices(batches):
@@ -208,34 +209,25 @@ def _search(docs: DataFrame, items: Items, weights: np.ndarray, basis: np.ndarra
             keys, marks = np.unique(keys, return_counts=True)
             keys = keys[marks >= needed[keys % len(needed)]]
             passage, item = keys // len(needed), keys % len(needed)
-            count = parts[item + 1] - parts[item]
-            piece = np.repeat(parts[item] - np.cumsum(count) + count, count) + np.arange(count.sum())
-            passage = np.repeat(passage, count)
-            pick, row = np.unique(passage, return_inverse=True)
-            stop = np.append(first, [len(doc), len(doc)])[pick + 1 + paired[pick]]
-            telling = weights[term] > 0
-            weighed = term[telling]
-            low, high = np.searchsorted(at[telling], first[pick]), np.searchsorted(at[telling], stop)
+            stop = np.append(first, [len(doc), len(doc)])[passage + 1 + paired[passage]]
+            owner = doc[first[passage]]
             bounds = np.searchsorted(at, np.searchsorted(doc, np.arange(rows.num_rows + 1)))
+            begin = np.maximum(np.searchsorted(at, first[passage] - lengths[item]), bounds[owner])
+            end = np.minimum(np.searchsorted(at, stop + lengths[item]), bounds[owner + 1])
+            # Each word's places in order, to ask which words of an item stand in a stretch at all.
+            places = np.sort(term * len(at) + np.arange(len(at)))
             best: dict[tuple[int, int], tuple] = {}
-            for k in range(0, len(pick), 4096):
-                size = high[k : k + 4096] - low[k : k + 4096]
-                if not size.sum():
-                    continue
-                flat = np.repeat(low[k : k + 4096] - np.cumsum(size) + size, size) + np.arange(size.sum())
-                latent = np.zeros((len(size), vectors.shape[1]), np.float32)
-                latent[size > 0] = np.add.reduceat(vectors[weighed[flat]], (np.cumsum(size) - size)[size > 0], axis=0)
-                latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-                mine = slice(*np.searchsorted(row, [k, k + 4096]))
-                alike = np.einsum("ij,ij->i", latent[row[mine] - k], asked[piece[mine]])
-                for i in np.flatnonzero(alike >= near):
-                    j, chosen = int(of[piece[mine][i]]), row[mine][i]
-                    owner, words = int(doc[first[pick[chosen]]]), items.words[j]
-                    begin, end = np.searchsorted(at, [first[pick[chosen]] - len(words), stop[chosen] + len(words)])
-                    found = term[max(begin, bounds[owner]) : min(end, bounds[owner + 1])]
-                    share = common_words(found, words) / len(words)
-                    if share >= shared and share > best.get((owner, j), (0, 0))[1] and 2 * common_words(found, items.answers[j]) >= len(items.answers[j]):
-                        best[owner, j] = (float(alike[i]), share)
+            for k in range(0, len(item), 4096):
+                size = starts[item[k : k + 4096] + 1] - starts[item[k : k + 4096]]
+                opens = np.cumsum(size) - size
+                asked = flat[np.repeat(starts[item[k : k + 4096]] - opens, size) + np.arange(size.sum())] * len(at)
+                there = np.searchsorted(places, asked + np.repeat(begin[k : k + 4096], size))
+                there = np.append(places, np.iinfo(np.int64).max)[there] < asked + np.repeat(end[k : k + 4096], size)
+                for i in k + np.flatnonzero(np.add.reduceat(there, opens, dtype=np.int64) >= shared * size - 1e-6):
+                    j, found = int(item[i]), term[begin[i] : end[i]]
+                    share = common_words(found, items.words[j]) / len(items.words[j])
+                    if share >= shared and share > best.get((owner[i], j), (0, 0))[1] and 2 * common_words(found, items.answers[j]) >= len(items.answers[j]):
+                        best[owner[i], j] = (_cosine(vectors, found, items.words[j]), share)
             if best:
                 keys = list(best)
                 yield pa.RecordBatch.from_arrays(
@@ -247,14 +239,14 @@ def _search(docs: DataFrame, items: Items, weights: np.ndarray, basis: np.ndarra
     return text.text_of(docs).mapInArrow(run, f"doc_id {kinds[0]}, item_id {kinds[1]}, cosine double, shared double")
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, near: float = 0.3, shared: float = 0.6, rank: int = 256, sample_rows: int = 20_000) -> DataFrame:
-    """``doc_id``, ``item_id``, the passage's ``cosine`` and the share of the item's words that the
-    document has in order (``shared``), for every document that holds a benchmark item.
+def find_leaks(docs: DataFrame, benchmark: DataFrame, shared: float = 0.6, rank: int = 256, sample_rows: int = 20_000) -> DataFrame:
+    """``doc_id``, ``item_id``, the share of the item's words that the document has in order
+    (``shared``), and the latent ``cosine`` of the item and the nearest stretch of its own length
+    there, for every document that holds a benchmark item.
 
-    A passage counts when its latent vector is within ``near`` of the item's, at least ``shared`` of
-    the item's words follow in order there, and so do half of the words of its answer, if it has one
-    (column ``answer``). Word weights come from all documents, the latent
-    basis from a sample of ``sample_rows``. Items under eight words can't be told from chance and are
+    A passage counts when at least ``shared`` of the item's words follow in order there, and half of
+    the words of its answer, if it has one (column ``answer``). Word weights come from all documents,
+    the latent basis from a sample of ``sample_rows``. Items under eight words can't be told from chance and are
     left out, as is null text. Repeated items are reported under each of their ids.
     """
     kinds = dict(docs.dtypes)["doc_id"], dict(benchmark.dtypes)["item_id"]
@@ -269,7 +261,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, near: float = 0.3, shared:
             counts, total = term_counts(docs, items)
             weights = np.where(counts > COMMON * total, 0, np.log((total + 1) / (counts + 0.5)).clip(0.05))
             basis = latent_basis(docs, items, weights, rank, sample_rows)
-            found = found.unionAll(_search(docs, items, weights, basis, near, shared, kinds))
+            found = found.unionAll(_search(docs, items, weights, basis, shared, kinds))
     return found
 
 
