@@ -52,6 +52,17 @@ def test_secrets_through_the_trigram_index(spark):
     assert secret_scan.redact(docs).columns == docs.columns
 
 
+def test_private_keys_go_with_their_body(spark):
+    """The keys are random characters made up for the test."""
+    lines = ["".join(random.Random(k).choices("ABCDEFGHabcdefgh0123+/", k=64)) for k in range(400)] + ["Ab3="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    bodies = ["\n".join(lines), "\\n".join(lines), "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n" + "\n".join(lines)]
+    texts = [f"see\n{begin}\n{body}\n{last}then more text" for body in bodies for last in (f"{end}\n", "")]
+    texts += [f'{{"key": "{begin}\\n{bodies[1]}\\n{end}"}}', f"a {begin} line opens a key", f"{begin}\n{lines[0]}"]
+    clean = [r.text for r in secret_scan.redact(table(spark, texts)).orderBy("doc_id").collect()]
+    assert clean == ["see\n[secret]\nthen more text"] * 6 + ['{"key": "[secret]"}', "a [secret] line opens a key", "[secret]"]
+
+
 def test_host_rules_count_like_plain_python(spark):
     texts = ["a b a b a b", "x\n\nx\n x\nx", "# $ é", prose(1, 80), *ODD]
     for r in host_rules.judge(table(spark, texts)).collect():

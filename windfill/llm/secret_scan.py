@@ -17,6 +17,11 @@ from windfill.session import new_dir
 from windfill.sources.tables import stage, table_path
 
 BASE = ("assign", "access", "hex")
+# A private key runs to its END line. Without one it takes the lines of base64 after the BEGIN line, the
+# last of which may be short. In source code, line breaks may be escaped and lines quoted.
+_BREAK = r"(?:\s|\\[nr]|[\\\"'+,])++"
+_KEY_LINES = rf"(?:{_BREAK}[A-Za-z][A-Za-z0-9-]*+:[^\n\\]*+)*+(?:{_BREAK}[A-Za-z0-9+/=]{{16,}}+)++(?:{_BREAK}[A-Za-z0-9+/=]++(?=[\x20\t\r]*+(?:[\n\\\"']|$)))?+"
+_KEY_BODY = rf"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{{0,20}}PRIVATE KEY-----|{_KEY_LINES})?+"
 # Rules in order of rank: the first three are the base kinds, the others known key formats.
 RULES = {
     "assign": r"(?i:(?:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9+/_.=-]+",
@@ -25,7 +30,7 @@ RULES = {
     "github": r"gh[pousr]_[A-Za-z0-9]{36,}",
     "slack": r"xox[abprs]-[A-Za-z0-9-]{10,}",
     "google": r"AIza[A-Za-z0-9_-]{35}",
-    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----",
+    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----" + _KEY_BODY,
 }
 # What a match must also satisfy. A failing match still uses up its text.
 _VALUE = r"(?i)^[a-z_]+[\"']?\x20*[:=]\x20*[\"']?[a-z0-9+/_.=-]{8,}$"
