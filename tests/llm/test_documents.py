@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,6 +147,18 @@ def test_leaks_made_of_common_words(spark):
     assert [(r.doc_id, r.item_id, r.shared) for r in decontaminate.find_leaks(docs, bench).collect()] == [(0, 7, 1.0)]
 
 
+def test_latent_basis_comes_from_all_documents(spark):
+    """One document of a large table repeats a word of the item so often that it decides the basis."""
+    words = prose(23, 8).split()
+    items = decontaminate.Items.of([{"item_id": 1, "text": " ".join(words), "answer": None}])
+    again = int(items.words[0][0])
+    for place in (5, 17_000, 40_000):
+        text = F.when(F.col("id") == place, F.lit(f"{words[0]} " * 2400)).otherwise("nothing")
+        docs = spark.range(40_001).select(F.col("id").alias("doc_id"), text.alias("text"))
+        basis = decontaminate.latent_basis(docs, items, np.ones(8), 1)
+        assert abs(basis[again, 0]) > 0.99
+
+
 def test_mix_meets_targets(spark):
     docs = table(spark, [prose(k, 5 + k % 30) for k in range(300)] + ODD)
     plan = curriculum.plan(docs).collect()

@@ -25,6 +25,10 @@ LEAST_WORDS = 8
 ITEMS_AT_ONCE = 5000
 #: Words more frequent than once in 1 / COMMON blocks have no weight in the latent space.
 COMMON = 0.05
+#: Blocks multiplied together, as a dense matrix of the words they have.
+ROWS_AT_ONCE = 256
+#: Rows of a matrix product that are sent on together.
+TERMS_AT_ONCE = 64
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _TABLE_BITS = 20
@@ -102,19 +106,18 @@ def term_counts(docs: DataFrame, items: Items) -> tuple[np.ndarray, int]:
     return out[:-1], int(out[-1])
 
 
-def latent_basis(docs: DataFrame, items: Items, weights: np.ndarray, rank: int, sample_rows: int) -> np.ndarray:
+def latent_basis(docs: DataFrame, items: Items, weights: np.ndarray, rank: int) -> np.ndarray:
     """Columns: the leading right singular vectors of the TF-IDF matrix A whose rows are the items and
-    the passages of at most ``sample_rows`` documents (by a hash of their ids). Randomised: tasks
-    multiply their rows of A'A with a random matrix, twice; the small product is factorised here."""
+    the blocks of all documents. Randomised: tasks multiply their rows of A'A with a random matrix,
+    twice, and the products are added up by term; the small sum is factorised here."""
     spark = docs.sparkSession
-    sample = text.text_of(docs).where("text IS NOT NULL")
-    rate = max(1, -(-docs.count() // max(1, sample_rows)))
-    sample = stage(sample.where(F.pmod(F.xxhash64("doc_id"), F.lit(rate)) == 0).select("text").repartition(8), new_dir(spark, "passage-sample"))
+    texts = docs.select("text").where("text IS NOT NULL")
     seen, size = items.seen(), len(weights)
     own = np.zeros((len(items.words), size))
     for k, w in enumerate(items.words):
         np.add.at(own[k], w, weights[w])
     own /= np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-12)
+    squares = (weights**2).astype(np.float32)
 
     def times(right: np.ndarray) -> np.ndarray:
         sent = spark.sparkContext.broadcast(right.astype(np.float32))
@@ -131,19 +134,33 @@ def latent_basis(docs: DataFrame, items: Items, weights: np.ndarray, rank: int,
                 if not len(row):
                     continue
                 opens = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
-                norm = np.add.reduceat(weights[term] ** 2, opens)
-                product = np.add.reduceat(scaled[term], opens, axis=0) / norm[:, None]
-                order = np.argsort(term, kind="stable")
-                starts = np.flatnonzero(np.append(True, np.diff(term[order]) > 0))
                 nth = np.cumsum(np.append(False, row[1:] != row[:-1]))
-                out[term[order][starts]] += np.add.reduceat(product[nth[order]], starts, axis=0)
+                edges = np.append(opens[::ROWS_AT_ONCE], len(row))
+                for low, high in zip(edges[:-1], edges[1:]):
+                    own_terms, column = np.unique(term[low:high], return_inverse=True)
+                    cell = (nth[low:high] - nth[low]) * len(own_terms) + column
+                    counts = np.bincount(cell, minlength=(nth[high - 1] - nth[low] + 1) * len(own_terms))
+                    counts = counts.reshape(-1, len(own_terms)).astype(np.float32)
+                    norm = counts @ squares[own_terms]
+                    out[own_terms] += counts.T @ (counts @ scaled[own_terms] / norm[:, None])
             out *= weights[:, None]
-            there = np.flatnonzero(np.abs(out).sum(1))
-            yield pa.RecordBatch.from_arrays([pa.array(there), pa.array([out[k].tobytes() for k in there], pa.binary())], ["term", "row"])
+            for k in range(0, size, TERMS_AT_ONCE):
+                if out[k : k + TERMS_AT_ONCE].any():
+                    yield pa.RecordBatch.from_pydict({"term": [k], "rows": [out[k : k + TERMS_AT_ONCE].tobytes()]})
+
+        def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums: dict[int, np.ndarray] = {}
+            for batch in batches:
+                for k, rows in zip(batch.column("term").to_pylist(), batch.column("rows")):
+                    sums[k] = sums.get(k, 0) + np.frombuffer(rows.as_buffer())
+            for k, rows in sums.items():
+                yield pa.RecordBatch.from_pydict({"term": [k], "rows": [rows.tobytes()]})
 
         total = own.T @ (own @ right)
-        for r in sample.mapInArrow(run, "term long, row binary").collect():
-            total[r["term"]] += np.frombuffer(r["row"])
+        kind = "term long, rows binary"
+        for r in texts.mapInArrow(run, kind).repartition("term").mapInArrow(add, kind).collect():
+            rows = np.frombuffer(r["rows"]).reshape(-1, right.shape[1])
+            total[r["term"] : r["term"] + len(rows)] += rows
         return total
 
     found = np.linalg.qr(np.random.default_rng(1).normal(size=(size, min(size, rank + 8))))[0]
@@ -239,14 +256,14 @@ def _search(docs: DataFrame, items: Items, weights: np.ndarray, basis: np.ndarra
     return text.text_of(docs).mapInArrow(run, f"doc_id {kinds[0]}, item_id {kinds[1]}, cosine double, shared double")
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, shared: float = 0.6, rank: int = 256, sample_rows: int = 20_000) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, shared: float = 0.6, rank: int = 256) -> DataFrame:
     """``doc_id``, ``item_id``, the share of the item's words that the document has in order
     (``shared``), and the latent ``cosine`` of the item and the nearest stretch of its own length
     there, for every document that holds a benchmark item.
 
     A passage counts when at least ``shared`` of the item's words follow in order there, and half of
-    the words of its answer, if it has one (column ``answer``). Word weights come from all documents,
-    the latent basis from a sample of ``sample_rows``. Items under eight words can't be told from chance and are
+    the words of its answer, if it has one (column ``answer``). Word weights
+    and the latent basis come from all documents. Items under eight words can't be told from chance and are
     left out, as is null text. Repeated items are reported under each of their ids.
     """
     kinds = dict(docs.dtypes)["doc_id"], dict(benchmark.dtypes)["item_id"]
@@ -260,7 +277,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, shared: float = 0.6, rank:
         if items.ids:
             counts, total = term_counts(docs, items)
             weights = np.where(counts > COMMON * total, 0, np.log((total + 1) / (counts + 0.5)).clip(0.05))
-            basis = latent_basis(docs, items, weights, rank, sample_rows)
+            basis = latent_basis(docs, items, weights, rank)
             found = found.unionAll(_search(docs, items, weights, basis, shared, kinds))
     return found
 
