@@ -1,7 +1,7 @@
 """Words, lines and hashes of many texts at once, as numpy arrays over Arrow string columns.
 
 A word is a run of bytes other than space and the control characters 9 to 13. Work arrays take
-some 50 bytes per byte of text, so callers walk a column in slices of about a megabyte."""
+some 50 bytes per byte of text, so callers walk a column in slices of a quarter of a megabyte."""
 
 from __future__ import annotations
 
@@ -13,13 +13,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 WORD = r"[^\x20\x09-\x0D]+"
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 _BASE = 0x9E3779B97F4A7C15
-_powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
 
 def text_of(docs: DataFrame) -> DataFrame:
@@ -40,7 +39,7 @@ def some_rows(table: DataFrame, key: str, rows: int) -> DataFrame:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Consecutive rows with about a megabyte of text (a longer text comes alone and whole), as
+    """Consecutive rows with up to ``SLICE_BYTES`` of text (a longer text comes alone and whole), as
     (rows, UTF-8 bytes, offset of each text in them). Null text counts as empty."""
     for batch in batches:
         if not batch.num_rows:
@@ -93,15 +92,17 @@ def mix(x: np.ndarray) -> np.ndarray:
 def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte range that depends on its bytes alone: differences of prefix
     sums of a polynomial, moved back to power zero."""
-    global _powers
-    if len(_powers[0]) < len(data) + 1:
-        size = max(len(data) + 1, SLICE_BYTES * 2)
-        up, down = np.full(size, _BASE, np.uint64), np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
-        up[0] = down[0] = 1
-        _powers = np.cumprod(up), np.cumprod(down)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers[0][: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers[1][starts] + (ends - starts).astype(np.uint64))
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(data)), out=sums[1:])
+    back = powers(pow(_BASE, -1, 1 << 64), len(data) + 1)
+    return mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+
+
+def powers(base: int, size: int) -> np.ndarray:
+    """``base`` to the powers 0 to ``size`` - 1, modulo 2 ** 64."""
+    out = np.full(size, base, np.uint64)
+    out[:1] = 1
+    return np.cumprod(out, out=out)
 
 
 def shingles(hashes: np.ndarray, doc: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
