@@ -535,3 +535,70 @@ rows AS (
 SELECT * EXCLUDE (published_at) FROM rows QUALIFY row_number() OVER (
   PARTITION BY ts_code, float_date, holder_name, share_type, ann_date
   ORDER BY published_at DESC NULLS LAST, pub_seq DESC NULLS LAST) = 1"""
+
+
+def _versions(dataset: str, raw: str, key: str) -> str:
+    """The curated table of ``dataset`` after each run (``pub``, published at ``done``), by consolidating the
+    whole raw zone every time; ``no`` numbers the publications."""
+    return f"""m AS (SELECT DISTINCT * FROM fetch_log WHERE dataset = '{dataset}' AND status IN ('landed', 'split')),
+pubs AS (SELECT run_id AS pub, max(finished_at) AS done FROM m GROUP BY run_id),
+entries AS (
+  SELECT pub, done, m.* FROM pubs JOIN m ON finished_at <= done
+  QUALIFY row_number() OVER (PARTITION BY pub, window_start, window_end ORDER BY finished_at DESC, run_id DESC, status DESC) = 1),
+kept AS (
+  SELECT e.pub, e.done, r.* FROM entries e JOIN {raw} r USING (run_id, window_start, window_end) WHERE e.status = 'landed'
+  QUALIFY row_number() OVER (PARTITION BY e.pub, {key} ORDER BY window_start DESC, window_end DESC, resp_row DESC) = 1),
+v AS (SELECT *, dense_rank() OVER (ORDER BY done, pub) AS no FROM kept)"""
+
+
+PUBLISH_CHANGED_MONTHS_SQL = f"""WITH {_versions('share_float', 'landed_unlocks', UNLOCK_KEY)},
+both_sides AS (
+  SELECT no, {UNLOCK_KEY}, float_share, float_ratio, TRUE AS newer FROM v
+  UNION ALL
+  SELECT no + 1, {UNLOCK_KEY}, float_share, float_ratio, FALSE FROM v WHERE no < (SELECT max(no) FROM v)),
+keys AS (
+  SELECT no, date_trunc('month', {valid_date('float_date')})::DATE AS month, bool_or(newer) AS is_in, bool_or(NOT newer) AS was_in,
+         count(DISTINCT struct_pack(a := float_share, b := float_ratio)) AS payloads
+  FROM both_sides GROUP BY no, {UNLOCK_KEY})
+SELECT pub AS run_id, done AS published_at, month, count(*) FILTER (WHERE NOT was_in) AS added,
+       count(*) FILTER (WHERE is_in AND was_in AND payloads > 1) AS changed, count(*) FILTER (WHERE NOT is_in) AS removed
+FROM keys JOIN (SELECT DISTINCT pub, done, no FROM v) USING (no) GROUP BY ALL HAVING added + changed + removed > 0"""
+
+EXPIRE_CURATED_VERSIONS_SQL = " UNION ALL ".join(f"""SELECT * FROM (WITH {_versions(dataset, raw, key)},
+sized AS (SELECT pub, done, no, count(*) AS n FROM v GROUP BY ALL),
+marked AS (SELECT *, coalesce(lead(done) OVER (ORDER BY no) > TIMESTAMPTZ '2025-01-01 00:00:00+00' - INTERVAL 150 DAY, TRUE) AS kept FROM sized)
+SELECT '{dataset}' AS dataset, pub AS run_id, done AS published_at, kept, CASE WHEN kept THEN n END AS rows FROM marked)"""
+    for dataset, raw, key in (("share_float", "landed_unlocks", UNLOCK_KEY), ("stk_managers", "landed_appointments", MANAGER_KEY)))
+
+ADD_RESUME_COLUMN_SQL = f"""WITH {MANIFEST_CTE},
+months AS (SELECT mo::DATE AS ws, last_day(mo) AS we FROM generate_series(DATE '2022-01-01', DATE '2024-12-01', INTERVAL 1 MONTH) t(mo)),
+zone AS (
+  SELECT r.window_start AS ws, r.window_end AS we, resp_row, {MANAGER_KEY}, gender, NULL AS resume
+  FROM landed_appointments r JOIN ll l ON l.dataset = 'stk_managers' AND l.run_id = r.run_id
+   AND l.window_start = r.window_start AND l.window_end = r.window_end
+  WHERE (r.window_start, r.window_end) NOT IN (SELECT (ws, we) FROM months)
+  UNION ALL
+  SELECT ws, we, row_number() OVER (PARTITION BY ws ORDER BY published_at, pub_seq) AS resp_row, {MANAGER_KEY}, gender, resume
+  FROM appointment_feed JOIN months ON {valid_date('ann_date')} BETWEEN ws AND we)
+SELECT {MANAGER_KEY}, gender, resume FROM zone
+QUALIFY row_number() OVER (PARTITION BY {MANAGER_KEY} ORDER BY ws DESC, we DESC, resp_row DESC) = 1"""
+
+INGEST_WITH_OPTIONS_SQL = f"""WITH
+weeks AS (SELECT w::DATE AS ws, least(w + INTERVAL 6 DAY, DATE '2024-12-31')::DATE AS we
+          FROM generate_series(DATE '2021-12-31', DATE '2024-12-31', INTERVAL 7 DAY) t(w)),
+months AS (SELECT greatest(mo, DATE '2021-12-31')::DATE AS ws, last_day(mo) AS we
+           FROM generate_series(DATE '2021-12-01', DATE '2024-12-01', INTERVAL 1 MONTH) t(mo)),
+posts AS (SELECT count(DISTINCT struct_pack(a := ts_code, b := ann_date, c := name, d := title, e := begin_date, f := end_date)) AS n
+          FROM appointment_feed WHERE {valid_date('ann_date')} BETWEEN DATE '2021-12-31' AND DATE '2024-12-31'),
+f AS (SELECT ts_code, {valid_date('float_date')} AS d FROM unlock_feed),
+sized AS (SELECT ws, we, count(d) AS n FROM months LEFT JOIN f ON d BETWEEN ws AND we GROUP BY ALL),
+landing AS (
+  SELECT ws, we FROM sized WHERE n < 5500 OR ws = we
+  UNION ALL
+  SELECT d::DATE, d::DATE FROM (SELECT unnest(generate_series(ws, we, INTERVAL 1 DAY)) AS d FROM sized WHERE n >= 5500 AND ws < we)),
+unlocks AS (SELECT count(DISTINCT struct_pack(a := ts_code, b := d)) AS n FROM f WHERE d BETWEEN DATE '2021-12-31' AND DATE '2024-12-31')
+SELECT 'stock_basic' AS dataset, 1 AS windows,
+       (SELECT count(DISTINCT ts_code) FROM security_list WHERE list_status = 'L') AS rows, 2 AS files
+UNION ALL SELECT 'stock_company', 2, (SELECT count(DISTINCT ts_code) FROM company_profiles WHERE exchange IN ('SZSE', 'SSE')), 2
+UNION ALL SELECT 'stk_managers', (SELECT count(*) FROM weeks), (SELECT n FROM posts), (SELECT count(*) FROM weeks)
+UNION ALL SELECT 'share_float', (SELECT count(*) FROM landing), (SELECT n FROM unlocks), (SELECT count(*) FROM landing)"""

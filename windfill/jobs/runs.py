@@ -25,13 +25,16 @@ from windfill.jobs import dimensions, pipeline
 from windfill.jobs.defaults import RANGE_END, RANGE_START
 from windfill.operators.compact import compact
 from windfill.operators.consolidate import WINDOW_ORDER, consolidate, data_columns, live_rows, upsert
+from windfill.operators.manifest import first_missing_day
 from windfill.operators.landing import backfill, retry_failed, store_windows
 from windfill.operators.windowing import dated_rows, day_counts, grid_for, window_raw_rows
 from windfill.plans.grids import window_of
 from windfill.session import new_dir, new_run_id
-from windfill.sources.store import Store, given_zone
+from windfill.sources.store import Store, curated_schema, given_zone
 from windfill.sources.tables import read_csv, read_parquet, read_table, table_path, write_csv, write_parquet
 
+# A resumed backfill commits this many windows at a time.
+WINDOWS_PER_COMMIT = 100
 BACKFILL_REPORT = ["window_start", "window_end", "status", "raw_rows", "rows", "truncated"]
 
 
@@ -47,16 +50,46 @@ def backfill_share_float(spark: SparkSession, folder: str, *, force: bool = Fals
     feed = read_table(spark, folder, "unlock_feed")
     result = backfill(
         spark, store, feed, SHARE_FLOAT, RANGE_START, RANGE_END, work=work, run_id=new_run_id(),
-        threshold=SHARE_FLOAT_THRESHOLD, force=force, resume=resume,
+        threshold=SHARE_FLOAT_THRESHOLD, force=force, resume=resume, commit_every=WINDOWS_PER_COMMIT if resume else None,
     )
     return result.report.select(*BACKFILL_REPORT)
 
 
 def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """Restart the unlock backfill after an interrupted run: continue after the checkpoint."""
+    """Restart the unlock backfill after an interrupted run: continue after the checkpoint, and commit
+    in groups of windows so that another stop loses little."""
     return backfill_share_float(spark, folder, resume=True)
 
 
+def resume_after_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Resume both event datasets in the store of ``outage_log``, each at its first missing day: outages
+    left holes before the last write. One row per window handled."""
+    root = new_dir(spark, "resume-after-outages")
+    store = Store(spark, f"{root}/store", base_manifest=table_path(folder, "outage_log"))
+    reports = []
+    for spec, feed in ((SHARE_FLOAT, "unlock_feed"), (STK_MANAGERS, "appointment_feed")):
+        start = first_missing_day(store.manifest(), spec.name, RANGE_START, RANGE_END)
+        done = backfill(
+            spark, store, read_table(spark, folder, feed), spec, start, RANGE_END, work=f"{root}/work/{spec.name}",
+            run_id=new_run_id(), commit_every=WINDOWS_PER_COMMIT,
+        )
+        reports.append(done.report.select(F.lit(spec.name).alias("dataset"), "window_start", "window_end", "status", "raw_rows", "rows"))
+    return reports[0].unionByName(reports[1])
+
+
+def add_resume_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the opt-in résumé text from 2022 on: refetch these months with all fields, keep older
+    windows as they are, and publish one appointment table."""
+    store, work = _zone(spark, folder, "add-resume-column")
+    fields = [*STK_MANAGERS.column_names, *STK_MANAGERS.optional.fieldNames()]
+    backfill(
+        spark, store, read_table(spark, folder, "appointment_feed"), STK_MANAGERS, dt.date(2022, 1, 1), RANGE_END,
+        work=work, run_id=new_run_id(), force=True, fields=fields,
+    )
+    pipeline.consolidate_dataset(store, STK_MANAGERS.name)
+    return store.curated(STK_MANAGERS.name, curated_schema(STK_MANAGERS.name)).select(*fields)
+
+
 def backfill_stk_managers(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill executive appointments in calendar-month windows, skipping stored windows."""
     store, work = _zone(spark, folder, "backfill-stk-managers")
@@ -120,15 +153,22 @@ def ingest_all(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def ingest_with_options(spark: SparkSession, folder: str) -> DataFrame:
+    """A full run into an empty store over three years: listed securities only, two exchanges, weekly
+    appointment windows, monthly unlock windows, and field lists of its own for both."""
+    root = new_dir(spark, "ingest-with-options")
+    return pipeline.ingest_all(
+        spark, Store(spark, f"{root}/store"), sources_of(spark, folder), work=f"{root}/work", run_id=new_run_id(),
+        as_of=RANGE_END, years=3, list_status="L", exchanges=("SZSE", "SSE"), threshold=SHARE_FLOAT_THRESHOLD,
+        grains={"stk_managers": "week", "share_float": "month"},
+        fields={"stk_managers": [*STK_MANAGERS.column_names, "gender"], "share_float": ["ts_code", "float_date", "float_share"]},
+    )
+
+
 def _curated_or_empty(store: Store, dataset: str) -> DataFrame:
     cols = data_columns(dataset)
     cur = store.curated(dataset)
-    if cur is None:
-        from windfill.datasets import RAW_SCHEMAS
-
-        sch = RAW_SCHEMAS[dataset]
-        return store.spark.createDataFrame([], sch).select(*cols)
-    return cur.select(*cols)
+    return (store.spark.createDataFrame([], curated_schema(dataset)) if cur is None else cur).select(*cols)
 
 
 def consolidate_share_float(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,11 +201,9 @@ def upsert_curated_share_float(
     store, _ = _zone(spark, folder, "upsert-share-float")
     manifest = store.manifest()
     before = manifest.where(F.col("finished_at") < F.lit(cutoff))
-    raw = store.raw(SHARE_FLOAT.name)
-    store.replace_curated(SHARE_FLOAT.name, consolidate(raw, before, SHARE_FLOAT.name, SHARE_FLOAT.keys, provenance=True))
-    current = store.curated(SHARE_FLOAT.name)
-    merged = upsert(current, raw, manifest, SHARE_FLOAT.name, SHARE_FLOAT.keys, cutoff)
-    store.replace_curated(SHARE_FLOAT.name, merged)
+    old = consolidate(store.raw(SHARE_FLOAT.name), before, SHARE_FLOAT.name, SHARE_FLOAT.keys, provenance=True)
+    store.replace_curated(SHARE_FLOAT.name, old)
+    upsert(store, SHARE_FLOAT.name, cutoff)
     return _curated_or_empty(store, SHARE_FLOAT.name)
 
 

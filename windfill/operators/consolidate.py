@@ -3,19 +3,25 @@ row per key; plus the audits and the incremental merge built on the same rule.""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windfill.datasets import RAW_PREFIX, RAW_SCHEMAS
+from windfill.datasets import RAW_PREFIX, RAW_SCHEMAS, spec
 from windfill.operators.dedup import keep_last
 from windfill.operators.joins import broadcast_if_small
-from windfill.operators.manifest import live_landed
+from windfill.operators.manifest import WRITES, live_landed
+from windfill.sources.store import PROVENANCE, Store, conformed, curated_schema, month_part
+from windfill.sources.versions import Change, Version
 
 WINDOW_ORDER = ("window_start", "window_end", "resp_row")
+LANDED_ORDER = tuple(PROVENANCE[c] for c in WINDOW_ORDER)
 ENTRY = ["run_id", "window_start", "window_end"]
-PROVENANCE = {"run_id": "_run_id", "window_start": "_window_start", "window_end": "_window_end", "resp_row": "_resp_row"}
+FEED_ORDER = ("published_at", "pub_seq")
+# Dates whose rows are looked up by value; a search for more of them reads all rows.
+MAX_DATES = 10_000
 
 
 def data_columns(dataset: str) -> list[str]:
@@ -30,6 +36,12 @@ def live_rows(raw: DataFrame, manifest: DataFrame, dataset: str) -> DataFrame:
     return raw.join(broadcast_if_small(live), ENTRY, "inner")
 
 
+def entry_rows(raw: DataFrame, entries: DataFrame) -> DataFrame:
+    """Raw rows of some manifest entries. Files of other runs aren't opened."""
+    runs = [row[0] for row in entries.select("run_id").distinct().collect()]
+    return raw.where(F.col("run_id").isin(runs)).join(broadcast_if_small(entries.select(*ENTRY)), ENTRY, "left_semi")
+
+
 def consolidate(
     raw: DataFrame,
     manifest: DataFrame,
@@ -49,10 +61,11 @@ def consolidate(
     """
     rows = live_rows(raw, manifest, dataset)
     kept = keep_last(rows, keys, order, fallback="none")
-    cols = data_columns(dataset)
-    if provenance:
-        return kept.select(*cols, *[F.col(k).alias(v) for k, v in PROVENANCE.items()])
-    return kept.select(*cols)
+    return _with_provenance(kept) if provenance else kept.select(*data_columns(dataset))
+
+
+def _with_provenance(rows: DataFrame) -> DataFrame:
+    return rows.select(*[F.col(c).alias(PROVENANCE.get(c, c)) for c in rows.columns if c != "_finished_at"])
 
 
 def key_conflicts(
@@ -68,31 +81,75 @@ def key_conflicts(
     return g.where(F.col("n_payloads") > 1)
 
 
-def upsert(
-    current: DataFrame,
-    raw: DataFrame,
-    manifest: DataFrame,
-    dataset: str,
-    keys: Sequence[str],
-    since,
-) -> DataFrame:
-    """Merge the windows committed at or after ``since`` into the ``current`` curated table
-    (data columns plus provenance), so that the result equals a full consolidation.
+def publish_consolidated(store: Store, dataset: str) -> Version | None:
+    """Publish the consolidation of all live windows as the current table; an empty result leaves the
+    previous table in place. Rows that a stream merged into the table stay, unless the raw zone has a
+    row of their key that was published later."""
+    s = spec(dataset)
+    rows = consolidate(store.raw(dataset), store.manifest(), dataset, s.keys, provenance=True)
+
+    def change(version: Version | None) -> Change:
+        if version is None or not version.batches:
+            return rows, None
+        streamed = store.table(dataset).read(version, curated_schema(dataset)).where("_run_id IS NULL")
+        return keep_last(conformed(rows, streamed.schema).unionByName(streamed), s.keys, FEED_ORDER), None
+
+    return store.update_curated(dataset, change, skip_empty=True)
 
-    A current row whose window is still live competes only with the new windows' rows. A key
-    whose winning window was superseded or split refills from the live rows of that key, and
-    leaves when it has none. Merging the same entries twice changes nothing.
+
+def upsert(store: Store, dataset: str, since: dt.datetime, manifest: DataFrame | None = None, **options) -> Version | None:
+    """Merge the windows committed at or after ``since`` into the current table, which holds the windows
+    committed before. The result equals a full consolidation; merging twice changes nothing.
+
+    Only the runs with new entries are read, and only months with new or lost rows are rewritten. A row
+    is lost when a newer entry superseded or split its window; its key refills from the live rows with
+    the same date text, which the scan finds by value, and leaves if there are none. ``manifest``
+    defaults to the store's; ``options`` are those of ``VersionedTable.update``.
     """
-    live = broadcast_if_small(live_landed(manifest, dataset).select(*ENTRY))
-    prov = [F.col(v).alias(k) for k, v in PROVENANCE.items()]
-    cols = data_columns(dataset)
-    cur = current.select(*cols, *prov)
-    still = cur.join(live, ENTRY, "left_semi")
-    lost = cur.join(live, ENTRY, "left_anti").select(*keys)
-    fresh = broadcast_if_small(live_landed(manifest, dataset).where(F.col("finished_at") >= F.lit(since)).select(*ENTRY))
-    new_rows = raw.join(fresh, ENTRY, "left_semi").select(*cols, *PROVENANCE)
-    live_raw = raw.join(live, ENTRY, "left_semi")
-    cond = [live_raw[k].eqNullSafe(lost[k]) for k in keys]
-    refill = live_raw.join(lost, cond, "left_semi").select(*cols, *PROVENANCE)
-    merged = keep_last(still.unionByName(new_rows).unionByName(refill), keys, WINDOW_ORDER, fallback="none")
-    return merged.select(*cols, *[F.col(k).alias(v) for k, v in PROVENANCE.items()])
+    s, raw, table = spec(dataset), store.raw(dataset), store.table(dataset)
+    manifest = store.manifest() if manifest is None else manifest
+    live = live_landed(manifest, dataset)
+    recent = F.col("finished_at") >= F.lit(since)
+    fresh = live.where(recent)
+    writes = manifest.where((F.col("dataset") == dataset) & F.col("status").isin(*WRITES)).select(*ENTRY, "finished_at")
+    replaced = writes.join(writes.where(recent).select(*ENTRY[1:]).distinct(), ENTRY[1:], "left_semi").join(live, ENTRY, "left_anti")
+    gone = broadcast_if_small(replaced.select(*[F.col(c).alias(PROVENANCE[c]) for c in ENTRY]).distinct())
+    columns = curated_schema(dataset)
+    month = month_part(s.date_column)
+
+    def change(version: Version | None) -> Change:
+        new = conformed(_with_provenance(entry_rows(raw, fresh)), columns)
+        current = store.spark.createDataFrame([], columns) if version is None else table.read(version, columns)
+        lost = current.join(gone, [PROVENANCE[c] for c in ENTRY], "left_semi").select(*s.keys)
+        dates = [row[0] for row in lost.select(s.date_column).distinct().limit(MAX_DATES + 1).collect()]
+        if dates:
+            date = F.col(s.date_column)
+            found = raw.where(date.isin([d for d in dates if d is not None]) | date.isNull()) if len(dates) <= MAX_DATES else raw
+            found = conformed(_with_provenance(found.join(broadcast_if_small(live.select(*ENTRY)), ENTRY, "left_semi")), columns)
+            keys = lost.select(*[F.col(k).alias(f"_{k}") for k in s.keys]).distinct()
+            new = new.unionByName(found.join(keys, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in s.keys], "left_semi"))
+        touched = new.select(month).union(lost.select(month)).distinct()
+        months = {row[0] for row in touched.collect()}  # at most one row per calendar month
+        if version is None:
+            return keep_last(new, s.keys, LANDED_ORDER), None
+        held = table.read(version, columns, months).join(gone, [PROVENANCE[c] for c in ENTRY], "left_anti")
+        landed = keep_last(held.where("_run_id IS NOT NULL").unionByName(new), s.keys, LANDED_ORDER)
+        if version.batches:
+            landed = keep_last(landed.unionByName(held.where("_run_id IS NULL")), s.keys, FEED_ORDER)
+        return landed, months
+
+    return store.update_curated(dataset, change, **options)
+
+
+def changed_rows(before: DataFrame, after: DataFrame, keys: Sequence[str], payload: Sequence[str], group: Column) -> DataFrame:
+    """How many keys two versions of a table ``added``, ``changed`` (another ``payload``) and ``removed``
+    per ``group``, where any. Nulls equal each other."""
+    sides = [rows.select(*keys, F.struct(*payload).alias(side)) for rows, side in ((before, "old"), (after, "new"))]
+    both = sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy(*keys).agg(F.first("old", True).alias("old"), F.first("new", True).alias("new"))
+    old, new = F.col("old"), F.col("new")
+    counts = both.groupBy(group.alias("part")).agg(
+        F.count_if(old.isNull()).alias("added"),
+        F.count_if(old.isNotNull() & new.isNotNull() & ~old.eqNullSafe(new)).alias("changed"),
+        F.count_if(new.isNull()).alias("removed"),
+    )
+    return counts.where("added + changed + removed > 0")

@@ -200,9 +200,13 @@ def backfill(
     force: bool = False,
     resume: bool = False,
     fields: Sequence[str] | None = None,
+    commit_every: int | None = None,
 ) -> RunResult:
     """Backfill ``spec`` from ``feed`` over [start, end] in windows of ``grain``.
 
+    With ``commit_every`` windows land in groups of that many, earliest first, each with its own
+    manifest entries: a run that fails midway keeps the groups it finished.
+
     ``threshold`` -1 means the dataset's default; None never splits. ``resume`` starts the day
     after the checkpoint; when that is after ``end`` there is nothing to do and no error.
     ``fields`` replaces the default data columns; absent key columns leave the key.
@@ -220,7 +224,7 @@ def backfill(
     else:
         counts = stage(day_counts(feed, spec.date_column, start, end), f"{work}/day_counts")
         plan = plan_windows(grid_for(spark, start, end, grain), manifest, counts, spec.name, threshold, force)
-    return _land(store, feed, spec, plan, start, end, work, run_id, cols, threshold)
+    return _land(store, feed, spec, plan, start, end, work, run_id, cols, threshold, commit_every)
 
 
 def _land(
@@ -234,14 +238,22 @@ def _land(
     run_id: int,
     cols: Sequence[str],
     threshold: int | None,
+    commit_every: int | None = None,
 ) -> RunResult:
     """Land the feed rows of the plan's windows, all within [start, end], and report on them."""
-    plan = stage(plan, f"{work}/plan")
-    landed = plan.where(F.col("status") == "landed")
-    rows = dated_rows(feed, spec.date_column, start, end) if start <= end else feed.where(F.lit(False)).withColumn("_day", F.lit(None).cast("date"))
+    in_order = Window.orderBy("window_start", F.col("window_end").desc())
+    group = F.floor((F.row_number().over(in_order) - 1) / commit_every) if commit_every else F.lit(0)
+    plan = stage(plan.withColumn("_group", group.cast("int")), f"{work}/plan")
     lineage = [c for c in FEED_ORDER if c in feed.columns]
-    tagged = tag_rows(rows, landed).select("window_start", "window_end", *cols, *lineage)
-    entries = store_windows(store, spec, tagged, plan, run_id, work, keys=[k for k in spec.keys if k in cols])
+    spans = plan.groupBy("_group").agg(F.min("window_start").alias("first"), F.max("window_end").alias("last")).orderBy("_group").collect()
+    entries = None
+    for number, first, last in spans or [(0, start, end)]:
+        part = plan.where(F.col("_group") == number).drop("_group")
+        landed = part.where(F.col("status") == "landed")
+        rows = dated_rows(feed, spec.date_column, first, last) if spans else feed.where(F.lit(False)).withColumn("_day", F.lit(None).cast("date"))
+        tagged = tag_rows(rows, landed).select("window_start", "window_end", *cols, *lineage)
+        done = store_windows(store, spec, tagged, part, run_id, f"{work}/group={number}", keys=[k for k in spec.keys if k in cols])
+        entries = done if entries is None else entries.unionByName(done)
     report = entries.select(
         "window_start", "window_end", "status", "raw_rows", "rows",
         ((F.col("status") == "landed") & F.coalesce(F.col("raw_rows") >= F.lit(threshold if threshold is not None else 2**62), F.lit(False))).alias("truncated"),

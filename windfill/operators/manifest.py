@@ -13,6 +13,7 @@ otherwise).
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -155,6 +156,20 @@ def coverage_gaps(manifest: DataFrame, start) -> DataFrame:
     ).drop("_grp")
 
 
+def first_missing_day(manifest: DataFrame, dataset: str, start: dt.date, end: dt.date) -> dt.date:
+    """The first day of [start, end] that no live landed window contains, the day after ``end`` if
+    there is none. Unlike the last write, it never passes a hole that failures left."""
+    windows = live_landed(manifest, dataset).where(F.col("window_end") >= F.lit(start))
+    # One task sorts the dataset's windows, which are bounded by the days of its range.
+    earlier = Window.orderBy("window_start", "window_end").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.greatest(F.date_sub(F.lit(start), 1), F.max("window_end").over(earlier))
+    reached = windows.select("window_start", "window_end", F.date_add(reached, 1).alias("next"))
+    hole, after = reached.agg(
+        F.min(F.when(F.col("window_start") > F.col("next"), F.col("next"))), F.date_add(F.max("window_end"), 1)
+    ).first()
+    return min(hole or after or start, end + dt.timedelta(days=1))
+
+
 def window_overlaps(manifest: DataFrame) -> DataFrame:
     """Unordered pairs of distinct live landed windows of one dataset that share a day.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -55,3 +56,55 @@ def stream_source(spark: SparkSession, path: str) -> str:
     it matches."""
     fs, jpath = _fs(spark, path)
     return f"{path[:-1]}[{path[-1]}]" if fs.getFileStatus(jpath).isFile() else path
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it doesn't exist."""
+    fs, jpath = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(jpath)) if fs.exists(jpath) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create the file ``path`` with ``text``, or return False if it exists: of several writers, one
+    succeeds, and readers never see a part of the text. The text is written beside it first and then
+    takes the name; a rename never replaces a file, except on a local disk, where a link is made."""
+    jvm = spark.sparkContext._jvm
+    fs, jpath = _fs(spark, path)
+    fs.mkdirs(jpath.getParent())
+    draft = jvm.org.apache.hadoop.fs.Path(jpath.getParent(), f".{jpath.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    try:
+        if fs.getUri().getScheme() != "file":
+            return not fs.exists(jpath) and bool(fs.rename(draft, jpath))
+        files, local = jvm.java.nio.file.Files, jvm.java.io.File
+        files.createLink(local(jpath.toUri().getPath()).toPath(), local(draft.toUri().getPath()).toPath())
+        return True
+    except Py4JJavaError as error:
+        if "AlreadyExists" in error.java_exception.getClass().getName():
+            return False
+        raise
+    finally:
+        fs.delete(draft, False)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder. Callers pass only what they created themselves in the same run."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
+def modified_at(spark: SparkSession, path: str) -> float:
+    """When a file or folder was last changed, in seconds since 1970."""
+    fs, jpath = _fs(spark, path)
+    return fs.getFileStatus(jpath).getModificationTime() / 1000

@@ -1,5 +1,6 @@
 """The store: an append-only raw zone, a run manifest, versioned curated tables, dated
-snapshots and quarantine tables, all plain Parquet tables under one root folder.
+snapshots and quarantine tables, all plain Parquet tables under one root folder. Curated tables of
+events are kept by month.
 
 A store may sit on top of an existing, read-only zone (``base_raw``, ``base_manifest``): its
 rows and entries count as history, and new runs append beside them. Nothing is ever deleted:
@@ -10,26 +11,45 @@ supersedes the previous one.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from windfill import session
-from windfill.datasets import FEED_LINEAGE, MANIFEST, RAW_SCHEMAS, schema
+from windfill.datasets import FEED_LINEAGE, MANIFEST, RAW_SCHEMAS, spec
+from windfill.functions.dates import parse_date
+from windfill.sources.versions import Change, Version, VersionedTable
 
-CURATED_LOG = schema(
-    ("dataset", T.StringType()), ("version", T.LongType()), ("rows", T.LongType()),
-    ("published", T.BooleanType()), ("written_at", T.TimestampType()),
-    ("feed", T.StringType()), ("batch_id", T.LongType()),
-)
+# Where a curated row was landed; null for rows that a stream merged in directly.
+PROVENANCE = {"run_id": "_run_id", "window_start": "_window_start", "window_end": "_window_end", "resp_row": "_resp_row"}
 
 
 def own_raw_schema(dataset: str) -> T.StructType:
-    """Raw rows this library lands: the raw-zone columns plus the feed's publication lineage."""
+    """Raw rows this library lands: the raw-zone columns, the opt-in columns and the feed's publication
+    lineage. Runs that stored fewer columns read as null there."""
     base = RAW_SCHEMAS[dataset]
-    return T.StructType(base.fields + [T.StructField(n, t, True) for n, t in FEED_LINEAGE])
+    optional = [f for f in spec(dataset).optional.fields if f.name not in base.fieldNames()]
+    return T.StructType(base.fields + optional + [T.StructField(n, t, True) for n, t in FEED_LINEAGE])
+
+
+def curated_schema(dataset: str) -> T.StructType:
+    """Curated rows of an event dataset: data columns, lineage, then provenance."""
+    raw = own_raw_schema(dataset)
+    data = [f for f in raw.fields if f.name not in PROVENANCE]
+    return T.StructType(data + [T.StructField(to, raw[name].dataType, True) for name, to in PROVENANCE.items()])
+
+
+def conformed(rows: DataFrame, sch: T.StructType) -> DataFrame:
+    """``rows`` with the columns of ``sch``; those that it lacks are null."""
+    return rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in sch.fields])
+
+
+def month_part(date_column: str) -> Column:
+    """The part of a curated table that a row belongs to: the month of its date text, ``none`` without a
+    valid date. Keys hold the date, so a key never changes its part."""
+    return F.coalesce(F.date_format(parse_date(date_column), "yyyy-MM"), F.lit("none"))
 
 
 class Store:
@@ -44,6 +64,7 @@ class Store:
         self.root = root.rstrip("/")
         self.base_raw = dict(base_raw or {})
         self.base_manifest = base_manifest
+        self._tables: dict[str, VersionedTable] = {}
 
     # -- paths -------------------------------------------------------------------------------
     def path(self, *parts: str) -> str:
@@ -57,7 +78,7 @@ class Store:
         frames = []
         if dataset in self.base_raw:
             base = self.spark.read.schema(RAW_SCHEMAS[dataset]).parquet(self.base_raw[dataset])
-            frames.append(base)
+            frames.append(conformed(base, sch))
         own = self.path("raw", dataset)
         if session.exists(self.spark, own):
             frames.append(self.spark.read.schema(sch).parquet(own))
@@ -65,21 +86,19 @@ class Store:
             return self.spark.createDataFrame([], sch)
         out = frames[0]
         for f in frames[1:]:
-            out = out.unionByName(f, allowMissingColumns=True)
+            out = out.unionByName(f)
         return out
 
     def append_raw(self, dataset: str, rows: DataFrame, run_id: int) -> None:
-        """Append a run's window rows (window bounds, ``resp_row`` and data columns)."""
+        """Append a run's window rows (window bounds, ``resp_row`` and data columns); columns that the run
+        didn't fetch aren't stored."""
         sch = own_raw_schema(dataset)
-        cols = [(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-                for f in sch.fields if f.name != "run_id"]
-        rows.select(*cols).write.mode("append").parquet(self.path("raw", dataset, f"run_id={run_id}"))
+        held = T.StructType([f for f in sch.fields if f.name in rows.columns and f.name != "run_id"])
+        conformed(rows, held).write.mode("append").parquet(self.path("raw", dataset, f"run_id={run_id}"))
 
     def write_raw(self, dataset: str, rows: DataFrame) -> None:
         """Write the whole raw zone of ``dataset``, rows of many runs at once, into an empty store."""
-        sch = own_raw_schema(dataset)
-        cols = [(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in sch.fields]
-        rows.select(*cols).write.partitionBy("run_id").parquet(self.path("raw", dataset))
+        conformed(rows, own_raw_schema(dataset)).write.partitionBy("run_id").parquet(self.path("raw", dataset))
 
     # -- manifest ----------------------------------------------------------------------------
     def manifest(self) -> DataFrame:
@@ -110,65 +129,50 @@ class Store:
         """Store one stream batch: its rows under run ``batch_id`` and then its manifest
         entries. Both overwrite what an earlier attempt of the same batch wrote, so a replayed
         batch adds nothing."""
-        sch = own_raw_schema(dataset)
-        cols = [(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-                for f in sch.fields if f.name != "run_id"]
-        rows.select(*cols).write.mode("overwrite").parquet(self.path("raw", dataset, f"run_id={batch_id}"))
+        conformed(rows, own_raw_schema(dataset)).drop("run_id").write.mode("overwrite").parquet(self.path("raw", dataset, f"run_id={batch_id}"))
         entries.select(*[F.col(f.name).cast(f.dataType) for f in MANIFEST.fields]).write.mode("overwrite").parquet(
             self.path("manifest_batches", f"feed={dataset}", f"batch_id={batch_id}")
         )
 
     # -- curated tables ----------------------------------------------------------------------
-    def _curated_log(self) -> DataFrame | None:
-        p = self.path("curated_log")
-        return self.spark.read.schema(CURATED_LOG).parquet(p) if session.exists(self.spark, p) else None
+    def table(self, dataset: str) -> VersionedTable:
+        if dataset not in self._tables:
+            self._tables[dataset] = VersionedTable(self.spark, self.path("curated", dataset))
+        return self._tables[dataset]
 
     def has_batch(self, dataset: str, feed: str, batch_id: int) -> bool:
-        """Whether a version of ``dataset`` already holds this batch of the stream ``feed``."""
-        log = self._curated_log()
-        mine = (F.col("dataset") == dataset) & (F.col("feed") == feed) & (F.col("batch_id") == batch_id)
-        return log is not None and not log.where(mine).isEmpty()
+        """Whether the current table of ``dataset`` already holds this batch of the stream ``feed``."""
+        version = self.table(dataset).version()
+        return version is not None and version.batches.get(feed, -1) >= batch_id
 
     def curated_version(self, dataset: str) -> int | None:
         """The published version of ``dataset``'s current table, if any."""
-        log = self._curated_log()
-        if log is None:
-            return None
-        row = log.where((F.col("dataset") == dataset) & F.col("published")).agg(F.max("version")).first()
-        return None if row is None or row[0] is None else int(row[0])
+        version = self.table(dataset).version()
+        return None if version is None else version.number
 
     def curated(self, dataset: str, sch: T.StructType | None = None) -> DataFrame | None:
         """The current table of ``dataset``, or None when nothing was published."""
-        v = self.curated_version(dataset)
-        if v is None:
-            return None
-        reader = self.spark.read.schema(sch) if sch is not None else self.spark.read
-        return reader.parquet(self.path("curated", dataset, f"v={v}"))
-
-    def replace_curated(
-        self, dataset: str, rows: DataFrame, *, skip_empty: bool = False, batch: tuple[str, int] | None = None
-    ) -> int:
-        """Write ``rows`` as a new version of the current table and return the row count.
-
-        Each call writes a new version folder, so a job may read the current table while it
-        writes the next one. The count comes from an observation of the write itself. With
-        ``skip_empty`` an empty result is kept as an unpublished version and the previous
-        table stays current. ``batch`` names the stream and the batch that the version comes from.
-        """
-        log = self._curated_log()
-        last = None if log is None else log.where(F.col("dataset") == dataset).agg(F.max("version")).first()[0]
-        version = 0 if last is None else int(last) + 1
-        obs = Observation(f"curated_{dataset}_{version}")
-        rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-            self.path("curated", dataset, f"v={version}")
-        )
-        n = int(obs.get["rows"])
-        published = not (skip_empty and n == 0)
-        entry = self.spark.createDataFrame(
-            [(dataset, version, n, published, dt.datetime.now(dt.timezone.utc), *(batch or (None, None)))], CURATED_LOG
-        )
-        entry.coalesce(1).write.mode("append").parquet(self.path("curated_log"))
-        return n
+        version = self.table(dataset).version()
+        return None if version is None else self.table(dataset).read(version, sch)
+
+    def replace_curated(self, dataset: str, rows: DataFrame, *, skip_empty: bool = False) -> int:
+        """Publish ``rows`` as the whole current table and return the row count. With ``skip_empty`` an
+        empty result leaves the previous table current. A job may read the table while it writes."""
+        version = self.update_curated(dataset, lambda _: (rows, None), skip_empty=skip_empty)
+        return 0 if version is None else version.rows
+
+    def update_curated(self, dataset: str, change: Callable[[Version | None], Change], **options) -> Version | None:
+        """Publish a change of the current table (see ``VersionedTable.update``): events by month,
+        dimensions as a whole."""
+        date_column = spec(dataset).date_column
+        if date_column is None:
+            return self.table(dataset).update(change, **options)
+
+        def by_month(version: Version | None) -> Change:
+            rows, replaced = change(version)
+            return conformed(rows, curated_schema(dataset)), replaced
+
+        return self.table(dataset).update(by_month, month_part(date_column), **options)
 
     # -- snapshots ---------------------------------------------------------------------------
     def write_snapshot(self, dataset: str, rows: DataFrame, as_of: dt.date) -> None:

@@ -10,23 +10,30 @@ from windfill.datasets import DatasetSpec
 from windfill.functions.dates import is_date_text
 from windfill.operators.dedup import keep_last
 from windfill.session import stream_source
+from windfill.sources.store import conformed, curated_schema, month_part
+from windfill.sources.versions import Change, Version
 
 FEED_ORDER = ["published_at", "pub_seq"]
 
 
 def merge_batch(store, spec: DatasetSpec, batch: DataFrame, batch_id: int, feed: str) -> None:
     """Fold one micro-batch of the stream ``feed`` into the current curated table, whoever wrote it:
-    its rows and the batch's valid rows are kept last per key by (published_at, pub_seq) and become
-    the next version. Rows without a publication time, such as those of a batch consolidation, give
-    way to any feed row of their key. A version names its batch in the log, so a replayed batch
-    that was already merged changes nothing. State never expires: a correction published later
-    replaces a key whenever it arrives."""
+    in the months that the batch has rows of, the table's rows and the batch's valid rows are kept last
+    per key by (published_at, pub_seq); the files of other months stay as they are. Rows without a
+    publication time, such as old landed ones, give way to any feed row of their key. A version names
+    its batch, so a replayed batch that was already merged changes nothing. State never expires: a
+    correction published later replaces a key whenever it arrives."""
     if store.has_batch(spec.name, feed, batch_id):
         return
-    rows = batch.where(is_date_text(spec.date_column))
-    current_rows = store.curated(spec.name, batch.schema)
-    both = rows if current_rows is None else current_rows.unionByName(rows)
-    store.replace_curated(spec.name, keep_last(both, spec.keys, FEED_ORDER), batch=(feed, batch_id))
+    columns = curated_schema(spec.name)
+    rows = conformed(batch.where(is_date_text(spec.date_column)), columns)
+    months = {row[0] for row in rows.select(month_part(spec.date_column)).distinct().collect()}  # at most one per calendar month
+
+    def change(version: Version | None) -> Change:
+        held = rows if version is None else store.table(spec.name).read(version, columns, months).unionByName(rows)
+        return keep_last(held, spec.keys, FEED_ORDER), months
+
+    store.update_curated(spec.name, change, batch=(feed, batch_id))
 
 
 def stream_consolidate(
