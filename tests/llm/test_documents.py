@@ -130,6 +130,24 @@ def test_leaks_verbatim_and_reworded(spark):
     assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(table(spark, texts), bench).collect()} == {(0, 7), (1, 7)}
 
 
+def test_short_items_word_for_word(spark):
+    short = prose(40, 6)
+    texts = [f"{prose(41, 20)} {short.upper()} {prose(42, 20)}", " ".join(short.split()[:5]), f"{short.split()[0]} x {' '.join(short.split()[1:])}", short, *ODD]
+    bench = spark.createDataFrame([(7, short), (8, ""), (9, None)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(table(spark, texts), bench).collect()} == {(0, 7), (3, 7)}
+
+
+def test_chunks_depend_on_their_own_text(spark):
+    texts = [prose(50 + k, 70) for k in range(30)]
+    alone = [repeated_passages.chunks(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t)]))[1:] for t in texts]
+    offsets = np.cumsum([0, *map(len, texts)])
+    doc, *together = repeated_passages.chunks(np.frombuffer("".join(texts).encode(), np.uint8), offsets)
+    words = 70 * np.arange(30)
+    for k in range(30):
+        digest, first, end = (column[doc == k] for column in together)
+        assert [digest.tolist(), (first - words[k]).tolist(), (end - words[k]).tolist()] == [c.tolist() for c in alone[k]]
+
+
 def test_leaks_cut_off_before_the_end(spark):
     item = prose(13, 30).split()
     texts = [f"{prose(14, 50)} {' '.join(item[:24])} {prose(15, 50)}", f"{prose(16, 50)} {' '.join(item[:15])} {prose(17, 50)}", *ODD]

@@ -52,14 +52,19 @@ def _features(texts: Iterable[str | None], good: bytes, bad: bytes) -> np.ndarra
     return np.column_stack([np.ones(len(x)), 10 * d, 10 * np.maximum(0, d), low, shrunk, size - 7, d * (size - 7) * 10])
 
 
+def _dictionary(texts: list[bytes]) -> bytes:
+    """What the texts have in common; few or short texts are taken as they are."""
+    try:
+        return zstandard.train_dictionary(DICTIONARY_BYTES, texts).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(texts)[-DICTIONARY_BYTES:]
+
+
 def fit(rows: list[tuple[str, int]]) -> Model:
     """Dictionaries from half of the labelled texts, calibration (a ridge logistic regression by
     Newton steps) on the other half, since a dictionary knows its own texts too well."""
     built, held = rows[::2], rows[1::2]
-    good, bad = (
-        zstandard.train_dictionary(DICTIONARY_BYTES, [t.encode("utf-8", "replace") for t, y in built if y == k and t]).as_bytes()
-        for k in (1, 0)
-    )
+    good, bad = (_dictionary([t.encode("utf-8", "replace") for t, y in built if y == k and t]) for k in (1, 0))
     x, y = _features([t for t, _ in held], good, bad), np.array([y for _, y in held], float)
     w = np.zeros(x.shape[1])
     for _ in range(25):
@@ -70,12 +75,13 @@ def fit(rows: list[tuple[str, int]]) -> Model:
 
 def train(docs: DataFrame, labels: DataFrame, rows_per_label: int = 2000) -> Model:
     """Fit on at most ``rows_per_label`` labelled documents of each quality, taken by a hash of
-    their ids from those outside the held-out fold. Both qualities must occur."""
+    their ids from those outside the held-out fold. Unless both qualities occur there is nothing to
+    learn: all texts then score a half, and none is dropped."""
     marked = labels.where(~held_out("doc_id", 3, 1) & F.col("quality").isin(0, 1)).select("doc_id", "quality")
     seen = marked.groupBy("quality").count().collect()
     rate = {r["quality"]: r["count"] for r in seen}
     if len(rate) < 2:
-        raise ValueError("training needs labelled documents of both qualities")
+        return fit([])
     chosen = None
     for k in rate:
         some = marked.where(F.col("quality") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_label)

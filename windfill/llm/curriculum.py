@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from windfill.llm.text import WORD
+from windfill.llm.text import WORD, free_names
 from windfill.operators.joins import broadcast_if_small
 from windfill.session import new_dir
 from windfill.sources.tables import stage, table_path
@@ -107,10 +107,13 @@ def _close_gaps(run: DataFrame) -> DataFrame:
 
 def mix(docs: DataFrame) -> DataFrame:
     """The training set: the columns of ``docs``, one row per copy, in training order, with its
-    ``position``. Rows that repeat a ``doc_id`` are taken as one document."""
-    copies = plan(docs.dropDuplicates(["doc_id"])).select(F.col("doc_id").alias("_id"), F.explode("positions").alias("_position"))
-    mixed = docs.dropDuplicates(["doc_id"]).join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return mixed.orderBy("_position", "doc_id").select(*[f"`{c}`" for c in docs.columns if c != "position"], F.col("_position").alias("position"))
+    ``position``. Of rows that repeat a ``doc_id``, the one whose text and source sort first is taken."""
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    docs = docs.groupBy("doc_id").agg(F.min_by(row, F.struct("text", "source")).alias("row")).select("row.*")
+    copy_of, place = free_names(docs, "copy_of", "place")
+    copies = plan(docs).select(F.col("doc_id").alias(copy_of), F.explode("positions").alias(place))
+    mixed = docs.join(copies, F.col("doc_id").eqNullSafe(F.col(copy_of))).orderBy(place, "doc_id")
+    return mixed.select(*[f"`{c}`" for c in docs.columns if c != "position"], F.col(place).alias("position"))
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

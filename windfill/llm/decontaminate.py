@@ -47,6 +47,8 @@ class Items:
     words: list[np.ndarray]
     answers: list[np.ndarray]
     vocabulary: np.ndarray
+    #: Items under ``LEAST_WORDS`` words: for each number of words, the hashes of the whole items and their ids.
+    short: dict[int, tuple[np.ndarray, list]]
 
     @classmethod
     def of(cls, rows: list) -> Items:
@@ -60,7 +62,13 @@ class Items:
         kept = [k for k, w in enumerate(words) if len(w) >= LEAST_WORDS]
         vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *[np.concatenate([words[k], answers[k]]) for k in kept]]))
         place = lambda w: np.searchsorted(vocabulary, w)
-        return cls([rows[k]["item_id"] for k in kept], [place(words[k]) for k in kept], [place(answers[k]) for k in kept], vocabulary)
+        short = {}
+        for size in range(1, LEAST_WORDS):
+            own = [k for k, w in enumerate(words) if len(w) == size]
+            if own:
+                whole = [text.shingles(words[k], np.zeros(size, np.int64), size)[0][0] for k in own]
+                short[size] = np.array(whole, np.uint64), [rows[k]["item_id"] for k in own]
+        return cls([rows[k]["item_id"] for k in kept], [place(words[k]) for k in kept], [place(answers[k]) for k in kept], vocabulary, short)
 
     def hits(self, hashes: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of the words that the items know, and their numbers."""
@@ -256,6 +264,25 @@ def _search(docs: DataFrame, items: Items, weights: np.ndarray, basis: np.ndarra
     return text.text_of(docs).mapInArrow(run, f"doc_id {kinds[0]}, item_id {kinds[1]}, cosine double, shared double")
 
 
+def _find_short(docs: DataFrame, items: Items, kinds: tuple[str, str]) -> DataFrame:
+    """Documents that hold a short item word for word."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text.slices(batches):
+            hashes, doc, _, _ = _word_hashes(data, offsets)
+            found = set()
+            for size, (whole, ids) in items.short.items():
+                runs, at = text.shingles(hashes, doc, size)
+                for k, item in enumerate(whole):
+                    found |= {(d, ids[k]) for d in np.unique(doc[at[runs == item]]).tolist()}
+            if found:
+                of, ids = zip(*found)
+                ones = pa.array(np.ones(len(of)))
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(pa.array(of)), pa.array(ids), ones, ones], ["doc_id", "item_id", "cosine", "shared"])
+
+    return text.text_of(docs).mapInArrow(run, f"doc_id {kinds[0]}, item_id {kinds[1]}, cosine double, shared double")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, shared: float = 0.6, rank: int = 256) -> DataFrame:
     """``doc_id``, ``item_id``, the share of the item's words that the document has in order
     (``shared``), and the latent ``cosine`` of the item and the nearest stretch of its own length
@@ -263,8 +290,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, shared: float = 0.6, rank:
 
     A passage counts when at least ``shared`` of the item's words follow in order there, and half of
     the words of its answer, if it has one (column ``answer``). Word weights
-    and the latent basis come from all documents. Items under eight words can't be told from chance and are
-    left out, as is null text. Repeated items are reported under each of their ids.
+    and the latent basis come from all documents. Items under eight words, which reworded can't be told
+    from chance, are found word for word. Null text holds and is no item. Repeated items are reported
+    under each of their ids; empty tables give no rows, and rows that repeat a ``doc_id`` are searched each.
     """
     kinds = dict(docs.dtypes)["doc_id"], dict(benchmark.dtypes)["item_id"]
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
@@ -274,6 +302,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, shared: float = 0.6, rank:
     for k in range(groups):
         rows = asked.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == k).orderBy("item_id", "text").collect()
         items = Items.of(rows)
+        if items.short:
+            found = found.unionAll(_find_short(docs, items, kinds))
         if items.ids:
             counts, total = term_counts(docs, items)
             weights = np.where(counts > COMMON * total, 0, np.log((total + 1) / (counts + 0.5)).clip(0.05))

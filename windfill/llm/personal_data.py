@@ -71,6 +71,19 @@ def _known(mentions: DataFrame, totals: DataFrame, rounds: int, least: float, su
     return cues
 
 
+def _within_reach(mentions: DataFrame, rounds: int, support: int) -> DataFrame:
+    """Cues that introduce ``support`` known values in some round if every such cue is trusted. No other
+    cue can be: it would score nothing."""
+    edges = stage(mentions.groupBy("cue", "value").agg(F.max("seed").alias("known")), new_dir(mentions.sparkSession, "introductions"))
+    known = edges
+    for turn in range(rounds):
+        cues = known.where("known > 0").groupBy("cue").count().where(F.col("count") >= support).select("cue")
+        if turn < rounds - 1:
+            values = edges.join(cues, "cue", "left_semi").select("value", F.lit(1).alias("reached")).distinct()
+            known = edges.join(values, "value", "left").select("cue", "value", F.greatest("known", "reached").alias("known"))
+    return cues
+
+
 def find_personal_data(docs: DataFrame, rounds: int = 3, least: float = 0.5, support: int = 3) -> DataFrame:
     """Spans of personal data of every document: an array per kind in ``KINDS``, and ``context``
     for identifiers that only their introduction gives away.
@@ -98,10 +111,8 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, least: float = 0.5, sup
     mentions = found.select("doc_id", F.explode("mentions").alias("m")).select(
         "doc_id", F.regexp_replace("m.cue", r"\s+", " ").alias("cue"), "m.seed", "m.span", F.col("m.span.value").alias("value")
     ).where("cue <> ''")
-    # Only cues that introduce several values can ever be trusted; few do, so the corpus is
-    # counted for those alone.
-    often = mentions.groupBy("cue", "value").count().groupBy("cue").count().where(F.col("count") >= support).select("cue")
-    often = stage(often, new_dir(spark, "frequent-cues"))
+    # Few cues can ever be trusted, so the corpus is counted for those alone.
+    often = stage(_within_reach(mentions, rounds, support), new_dir(spark, "cues-in-reach"))
     word = F.split(F.lower(F.trim(F.regexp_replace(text, r"[\s\x0B]+", " "))), " ")
     pairs = docs.select(word.alias("w")).select(
         F.explode(F.zip_with("w", F.slice("w", 2, F.greatest(F.size("w"), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))).alias("cue")

@@ -21,12 +21,14 @@ LEAST_WORDS = 20
 _GEAR = np.random.default_rng(11).integers(0, 1 << 32, 256, dtype=np.uint32)
 
 
-def gear(data: np.ndarray) -> np.ndarray:
-    """Rolling hash of the 16 bytes up to each position: shifted sums of a random number per byte."""
+def gear(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Rolling hash of the 16 bytes up to each position: shifted sums of a random number per byte. It
+    starts anew with each text."""
     out = _GEAR[data]
+    into = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
     for width in (1, 2, 4, 8):
         more = out.copy()
-        more[width:] += out[:-width] << np.uint32(width)
+        more[width:] += np.where(into[width:] >= width, out[:-width] << np.uint32(width), np.uint32(0))
         out = more
     return out
 
@@ -40,7 +42,7 @@ def chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
         return none, none.astype(np.uint64), none, none
     new = np.concatenate([[True], doc[1:] != doc[:-1]])
     hashes = text.hash_ranges(data, starts, ends)
-    cut = ((gear(data)[ends - 1] >> np.uint32(13)) & np.uint32(3)) == 0
+    cut = ((gear(data, offsets)[ends - 1] >> np.uint32(13)) & np.uint32(3)) == 0
     cut[1:] |= hashes[1:] == hashes[:-1]  # a repeated word looks the same everywhere: cut at all or none
     at = np.flatnonzero(new | np.concatenate([[True], cut[:-1]]))
     stops = np.append(at, len(starts))
@@ -111,10 +113,11 @@ def find_repeats(docs: DataFrame) -> DataFrame:
 def remove_repeats(docs: DataFrame, mark: str = "") -> DataFrame:
     """The same documents, with each shared passage left only in the first document that has it."""
     later = find_repeats(docs).where("first_doc_id <> doc_id")
-    spans = later.groupBy(F.col("doc_id").alias("_id")).agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("_spans"))
-    joined = docs.join(spans, F.col("doc_id") == F.col("_id"), "left")
-    cut = F.coalesce(replace(F.col("text"), F.col("_spans"), mark), F.col("text"))
-    return joined.withColumn("text", F.when(F.col("_spans").isNotNull(), cut).otherwise(F.col("text"))).select(*[f"`{c}`" for c in docs.columns])
+    found_id, found = text.free_names(docs, "found_id", "found_spans")
+    spans = later.groupBy(F.col("doc_id").alias(found_id)).agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias(found))
+    joined = docs.join(spans, F.col("doc_id") == F.col(found_id), "left")
+    cut = F.coalesce(replace(F.col("text"), F.col(found), mark), F.col("text"))
+    return joined.withColumn("text", F.when(F.col(found).isNotNull(), cut).otherwise(F.col("text"))).select(*[f"`{c}`" for c in docs.columns])
 
 
 def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windfill.llm.spans import SPAN, find, joined, replace
+from windfill.llm.text import free_names
 from windfill.operators.joins import broadcast_if_small
 from windfill.session import new_dir
 from windfill.sources.tables import stage, table_path
@@ -94,18 +95,19 @@ def find_secrets(docs: DataFrame, rules: dict[str, str] | None = None) -> DataFr
     """
     rules = rules or RULES
     hits = stage(candidates(docs, rules), new_dir(docs.sparkSession, "secret-candidates"))
-    hits = hits.select(F.col("doc_id").alias("_hit_id"), F.col("rules").alias("_rules"))
+    hit_id, hit_rules = free_names(docs, "hit_id", "hit_rules")
+    hits = hits.select(F.col("doc_id").alias(hit_id), F.col("rules").alias(hit_rules))
     text = F.coalesce(docs["text"], F.lit(""))
 
     def ranked(rank: int, name: str) -> Column:
         check = (lambda v: v.rlike(_VALUE)) if name == "assign" else None
         found = find(text, rules[name], check)
         if trigram_query(rules[name]):
-            found = F.when(F.array_contains("_rules", name), found).otherwise(F.array().cast(f"array<{SPAN}>"))
+            found = F.when(F.array_contains(hit_rules, name), found).otherwise(F.array().cast(f"array<{SPAN}>"))
         return F.transform(found, lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), s["stop"].alias("stop"), s["value"].alias("value"), F.lit(name).alias("rule")))
 
     spans = F.array_sort(F.concat(*[ranked(i, n) for i, n in enumerate(rules)]))
-    joined_docs = docs.join(broadcast_if_small(hits), docs["doc_id"] == F.col("_hit_id"), "left")
+    joined_docs = docs.join(broadcast_if_small(hits), docs["doc_id"] == F.col(hit_id), "left")
     return joined_docs.select(*[docs[f"`{c}`"] for c in docs.columns if c != "secret_spans"], spans.alias("secret_spans"))
 
 

@@ -26,6 +26,17 @@ def text_of(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text")
 
 
+def free_names(docs: DataFrame, *names: str) -> list[str]:
+    """``names``, changed where ``docs`` has such a column."""
+    taken = {c.lower() for c in docs.columns}
+    out = []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        out.append(name)
+    return out
+
+
 def held_out(doc_id: Column | str, folds: int, fold: int) -> Column:
     """True for the documents kept from training: those whose id's checksum falls in ``fold``."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(False))

@@ -140,11 +140,15 @@ def fit(rows: list[tuple[str, int]], epochs: int = 120, rate: float = 0.15) -> M
 
 def train(docs: DataFrame, labels: DataFrame, rows_per_label: int = 1200, max_chars: int = 3000) -> Model:
     """Fit on at most ``rows_per_label`` toxic documents and twice as many others, with up to ``max_chars``
-    characters, taken by a hash of their ids from those outside the held-out fold."""
+    characters, taken by a hash of their ids from those outside the held-out fold. Without any, all
+    texts get scores of about a half."""
     marked = labels.where(~text.held_out("doc_id", 4, 2) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
-    rows = text.text_of(docs).where(F.length("text").between(1, max_chars)).join(marked, "doc_id")
-    some = [text.some_rows(rows.where(F.col("toxic") == k), "doc_id", n) for k, n in ((0, 2 * rows_per_label), (1, rows_per_label))]
-    return fit([(r["text"], r["toxic"]) for part in some for r in part.orderBy("doc_id", "text").collect()])
+    texts = text.text_of(docs).where(F.length("text").between(1, max_chars))
+    # Rows are picked by id before any text is read, so that no text is shuffled.
+    known = texts.select("doc_id").join(marked, "doc_id").distinct()
+    some = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for k, n in ((0, 2 * rows_per_label), (1, rows_per_label))]
+    rows = texts.join(F.broadcast(some[0].unionAll(some[1])), "doc_id").orderBy("toxic", "doc_id", "text").collect()
+    return fit([(r["text"], r["toxic"]) for r in rows]) if rows else Model()
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
