@@ -23,6 +23,8 @@ RUN_WORDS = 5
 #: At an overlap of 0.8 two documents share none of 30 bands of 5 once in 150,000 pairs.
 BANDS, BAND_ROWS = 30, 5
 PLACES = BANDS * BAND_ROWS
+#: Text signed at a time: signatures take more memory than the words themselves.
+SLICE_BYTES = 1 << 18
 
 
 def runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -74,7 +76,7 @@ def signatures(doc: np.ndarray, hashes: np.ndarray, counts: np.ndarray, n: int)
 
 
 def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, data, offsets in text.slices(batches):
+    for rows, data, offsets in text.slices(batches, size=SLICE_BYTES):
         doc, hashes, counts, n_words, prints = runs(data, offsets)
         n = len(n_words)
         points = signatures(doc, hashes, counts, n).view(np.uint64).reshape(n, BANDS, BAND_ROWS)
@@ -92,7 +94,7 @@ def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _bags(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's multiset as sorted 32-bit numbers, one for each occurrence of a run."""
-    for rows, data, offsets in text.slices(batches):
+    for rows, data, offsets in text.slices(batches, size=SLICE_BYTES):
         doc, hashes, counts, n_words, _ = runs(data, offsets)
         many = np.repeat(np.arange(len(doc)), counts)
         nth = np.arange(len(many)) - np.repeat(np.cumsum(counts) - counts, counts)

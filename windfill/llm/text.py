@@ -1,7 +1,7 @@
 """Words, lines and hashes of many texts at once, as numpy arrays over Arrow string columns.
 
 A word is a run of bytes other than space and the control characters 9 to 13. Work arrays take
-some 50 bytes per byte of text, so callers walk a column in slices of a quarter of a megabyte."""
+some 50 bytes per byte of text, so callers walk a column in slices of about a megabyte."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1 << 18
+SLICE_BYTES = 1 << 20
 WORD = r"[^\x20\x09-\x0D]+"
 
 _SPACE = np.zeros(256, bool)
@@ -49,8 +49,8 @@ def some_rows(table: DataFrame, key: str, rows: int) -> DataFrame:
     return table.join(F.broadcast(keys), key)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Consecutive rows with up to ``SLICE_BYTES`` of text (a longer text comes alone and whole), as
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Consecutive rows with up to ``size`` bytes of text (a longer text comes alone and whole), as
     (rows, UTF-8 bytes, offset of each text in them). Null text counts as empty."""
     for batch in batches:
         if not batch.num_rows:
@@ -58,16 +58,18 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
         data, offsets = _utf8(batch.column(column))
         at = 0
         while at < batch.num_rows:
-            end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1)
+            end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
             part = offsets[at : end + 1]
             yield batch.slice(at, end - at), data[part[0] : part[-1]], part - part[0]
             at = end
 
 
 def _utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    """The column's own buffers where they can be read as they are, so that a batch isn't copied."""
+    if column.null_count:
+        column = pc.fill_null(column, "")
     _, offsets, data = column.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
+    offsets = np.frombuffer(offsets, np.int64 if pa.types.is_large_string(column.type) else np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
     return np.frombuffer(data, np.uint8) if data and data.size else np.zeros(0, np.uint8), offsets
 
 
