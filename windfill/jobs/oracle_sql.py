@@ -602,3 +602,24 @@ SELECT 'stock_basic' AS dataset, 1 AS windows,
 UNION ALL SELECT 'stock_company', 2, (SELECT count(DISTINCT ts_code) FROM company_profiles WHERE exchange IN ('SZSE', 'SSE')), 2
 UNION ALL SELECT 'stk_managers', (SELECT count(*) FROM weeks), (SELECT n FROM posts), (SELECT count(*) FROM weeks)
 UNION ALL SELECT 'share_float', (SELECT count(*) FROM landing), (SELECT n FROM unlocks), (SELECT count(*) FROM landing)"""
+
+INSIDER_UNLOCKS_SQL = f"""
+WITH f AS (
+  SELECT upper(ts_code) AS code, replace(replace(holder_name, ' ', ''), '\u3000', '') AS name, {valid_date('float_date')} AS day, *
+  FROM unlock_feed WHERE {valid_date('float_date')} IS NOT NULL),
+k AS (SELECT * FROM f QUALIFY row_number() OVER (
+        PARTITION BY code, float_date, replace(replace(name, '（', '('), '）', ')'), share_type, ann_date
+        ORDER BY published_at DESC, pub_seq DESC) = 1),
+a AS (
+  SELECT ts_code, replace(replace(name, ' ', ''), '\u3000', '') AS name, title, {valid_date('begin_date')} AS begins,
+         {valid_date('end_date')} AS ends, published_at, pub_seq
+  FROM appointment_feed),
+posts AS (
+  SELECT ts_code, name, title, begins, last(ends ORDER BY published_at, pub_seq) FILTER (WHERE ends IS NOT NULL) AS ends
+  FROM a WHERE name IS NOT NULL AND title IS NOT NULL AND begins IS NOT NULL GROUP BY ALL),
+held AS (
+  SELECT k.pub_seq, count(DISTINCT title) AS titles FROM k JOIN posts p
+    ON upper(p.ts_code) = k.code AND p.name = k.name AND begins <= day AND (ends IS NULL OR ends >= day) GROUP BY 1)
+SELECT code AS ts_code, day AS float_date, name, max(titles) AS titles, count(*) AS records,
+       sum(float_share) AS float_share, sum(float_ratio) AS float_ratio
+FROM k JOIN held USING (pub_seq) GROUP BY 1, 2, 3"""
