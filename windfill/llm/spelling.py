@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windfill.llm.text import mix, owner, powers, text_of
+from windfill.llm.text import Powers, mix, owner, text_of
 from windfill.session import new_dir
 from windfill.sources.tables import stage
 
@@ -30,6 +30,7 @@ SYMBOLS = 8
 # Letters whose neighbourhoods are built at a time; each letter takes part in some five neighbours.
 LETTERS_AT_ONCE = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
+_weights = Powers(_BASE)
 
 
 def count_words(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int = MIN_COUNT) -> DataFrame:
@@ -60,7 +61,7 @@ def _terms(symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndar
     """Every letter's word, its weight (a power of the base by its place) and the sums of the weighted
     symbols before each place."""
     word = owner(np.arange(len(symbols)), starts)
-    weight = powers(_BASE, int(np.diff(starts).max(initial=0)))[np.arange(len(symbols)) - starts[word]]
+    weight = _weights(int(np.diff(starts).max(initial=0)))[np.arange(len(symbols)) - starts[word]]
     return word, weight, np.concatenate([np.zeros(1, np.uint64), np.cumsum(symbols * weight, dtype=np.uint64)])
 
 

@@ -1,7 +1,7 @@
 """Words, lines and hashes of many texts at once, as numpy arrays over Arrow string columns.
 
 A word is a run of bytes other than space and the control characters 9 to 13. Work arrays take
-some 50 bytes per byte of text, so callers walk a column in slices of about a megabyte."""
+some 50 bytes per byte of text, so callers walk a column in slices of a quarter of a megabyte."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 WORD = r"[^\x20\x09-\x0D]+"
 
 _SPACE = np.zeros(256, bool)
@@ -49,8 +49,8 @@ def some_rows(table: DataFrame, key: str, rows: int) -> DataFrame:
     return table.join(F.broadcast(keys), key)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Consecutive rows with up to ``size`` bytes of text (a longer text comes alone and whole), as
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Consecutive rows with up to ``SLICE_BYTES`` of text (a longer text comes alone and whole), as
     (rows, UTF-8 bytes, offset of each text in them). Null text counts as empty."""
     for batch in batches:
         if not batch.num_rows:
@@ -58,7 +58,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
         data, offsets = _utf8(batch.column(column))
         at = 0
         while at < batch.num_rows:
-            end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
+            end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1)
             part = offsets[at : end + 1]
             yield batch.slice(at, end - at), data[part[0] : part[-1]], part - part[0]
             at = end
@@ -106,16 +106,29 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     """A 64-bit hash of each byte range that depends on its bytes alone: differences of prefix
     sums of a polynomial, moved back to power zero."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(data)), out=sums[1:])
-    back = powers(pow(_BASE, -1, 1 << 64), len(data) + 1)
-    return mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _up(len(data)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _down(len(data) + 1)[starts] + (ends - starts).astype(np.uint64))
 
 
-def powers(base: int, size: int) -> np.ndarray:
-    """``base`` to the powers 0 to ``size`` - 1, modulo 2 ** 64."""
-    out = np.full(size, base, np.uint64)
-    out[:1] = 1
-    return np.cumprod(out, out=out)
+class Powers:
+    """``base`` to the powers from 0 on, modulo 2 ** 64. They are kept between calls; each task starts with
+    its own."""
+
+    def __init__(self, base: int) -> None:
+        self.base, self.known = base, np.ones(1, np.uint64)
+
+    def __reduce__(self) -> tuple:
+        return Powers, (self.base,)
+
+    def __call__(self, size: int) -> np.ndarray:
+        if len(self.known) < size:
+            self.known = np.full(size + size // 8, self.base, np.uint64)
+            self.known[0] = 1
+            np.cumprod(self.known, out=self.known)
+        return self.known[:size]
+
+
+_up, _down = Powers(_BASE), Powers(pow(_BASE, -1, 1 << 64))
 
 
 def shingles(hashes: np.ndarray, doc: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
