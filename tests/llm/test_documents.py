@@ -157,6 +157,18 @@ def test_leaks_cut_off_before_the_end(spark):
     assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, bench).collect()} == {(0, 1)}
 
 
+def test_paraphrases_are_found_in_the_latent_space(spark, monkeypatch):
+    """Half of the item's words are others, which is too few for the search by shared words."""
+    item = prose(60, 30).split()
+    reworded = [w if k % 2 else f"other{k}" for k, w in enumerate(item)]
+    texts = [f"{prose(61, 50)} {' '.join(reworded)} {prose(62, 50)}", *[prose(63 + k, 120) for k in range(40)], *ODD]
+    docs, bench = table(spark, texts), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = decontaminate.find_leaks(docs, bench).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(0, 7)] and found[0].shared < 0.6
+    monkeypatch.setattr(decontaminate, "latent_basis", lambda docs, items, weights, rank: np.zeros((len(weights), 1)))
+    assert decontaminate.find_leaks(docs, bench).count() == 0
+
+
 def test_leaks_made_of_common_words(spark):
     """Words that most passages have weigh nothing, so the latent vectors are empty here."""
     item = prose(19, 12)

@@ -1,6 +1,6 @@
-"""Benchmark items that leaked into documents, also reworded: passages that share enough words with an
-item are checked word by word against it. How near they are is measured in a latent space (a truncated
-singular value decomposition of TF-IDF weights)."""
+"""Benchmark items that leaked into documents, also reworded. Passages near an item in a latent space (a
+truncated singular value decomposition of TF-IDF weights) are checked word by word against it, and so are
+all that share most of its words, wherever they lie in that space."""
 
 from __future__ import annotations
 
@@ -27,6 +27,9 @@ ITEMS_AT_ONCE = 5000
 COMMON = 0.05
 #: Blocks multiplied together, as a dense matrix of the words they have.
 ROWS_AT_ONCE = 256
+#: Least latent cosine of a passage that is looked at again, and of the item and its own length there.
+NEAR_PASSAGE = 0.45
+NEAR_STRETCH = 0.5
 #: Rows of a matrix product that are sent on together.
 TERMS_AT_ONCE = 64
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -193,6 +196,12 @@ def common_words(passage: np.ndarray, item: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
+def _covers(passage: np.ndarray, item: np.ndarray, share: float) -> bool:
+    """Whether ``share`` of the words of either half of an item follow in order: a paraphrase has the whole
+    item, unlike a passage that quotes a part."""
+    return all(common_words(passage, half) >= share * len(half) for half in np.array_split(item, 2))
+
+
 def _cosine(vectors: np.ndarray, found: np.ndarray, item: np.ndarray) -> float:
     """The largest latent cosine between an item and the stretches of its own length in ``found``."""
     asked, size = vectors[item].sum(0), min(len(item), len(found))
@@ -201,8 +210,35 @@ def _cosine(vectors: np.ndarray, found: np.ndarray, item: np.ndarray) -> float:
     return float((latent @ asked / np.maximum(np.linalg.norm(latent, axis=1) * np.linalg.norm(asked), 1e-9)).max())
 
 
-def _search(docs: DataFrame, items: Items, weights: np.ndarray, basis: np.ndarray, shared: float, kinds: tuple[str, str]) -> DataFrame:
+def _near_passages(vectors: np.ndarray, asked: np.ndarray, term: np.ndarray, block: np.ndarray, paired: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Passages and items whose latent cosine reaches ``NEAR_PASSAGE``. ``block`` is that of each term."""
+    passages, near = [], []
+    edges = np.searchsorted(block, np.arange(0, len(paired) + ROWS_AT_ONCE, ROWS_AT_ONCE))
+    for low in range(0, len(paired), ROWS_AT_ONCE):
+        # One block more, for the passage that begins with the last one.
+        begin, end = edges[low // ROWS_AT_ONCE], np.searchsorted(block, low + ROWS_AT_ONCE + 1)
+        if begin == end:
+            continue
+        own = block[begin:end] - low
+        opens = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+        latent = np.zeros((ROWS_AT_ONCE + 1, vectors.shape[1]), np.float32)
+        latent[own[opens]] = np.add.reduceat(vectors[term[begin:end]], opens, axis=0)
+        both = paired[low : low + ROWS_AT_ONCE]
+        latent[: len(both)][both] += latent[1 : len(both) + 1][both]
+        latent = latent[: len(both)]
+        latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+        row, item = np.nonzero(latent @ asked.T >= NEAR_PASSAGE)
+        passages.append(row + low)
+        near.append(item)
+    return np.concatenate([np.zeros(0, np.int64), *passages]), np.concatenate([np.zeros(0, np.int64), *near])
+
+
+def _search(
+    docs: DataFrame, items: Items, weights: np.ndarray, basis: np.ndarray, shared: float, reworded: float, kinds: tuple[str, str]
+) -> DataFrame:
     vectors = (basis * weights[:, None]).astype(np.float32)
+    latent_items = np.stack([vectors[w].sum(0) for w in items.words])
+    latent_items /= np.maximum(np.linalg.norm(latent_items, axis=1, keepdims=True), 1e-9)
     # Whoever shares ``shared`` of an item's words has many of its rarer ones, wherever the others
     # are. An item and a passage more than its length covers hold all of them, so one passage has an
     # even part. ``lists`` and ``holders`` give the items that have each word among their rarer ones.
@@ -233,6 +269,10 @@ def _search(docs: DataFrame, items: Items, weights: np.ndarray, basis: np.ndarra
             keys = np.concatenate([own, own[before] - 1]) * len(needed) + np.concatenate([item, item[before]])
             keys, marks = np.unique(keys, return_counts=True)
             keys = keys[marks >= needed[keys % len(needed)]]
+            near, like = _near_passages(vectors, latent_items, term, block[at], paired)
+            near = near * len(needed) + like
+            keys = np.union1d(keys, near)
+            least = np.where(np.isin(keys, near), reworded, shared)
             passage, item = keys // len(needed), keys % len(needed)
             stop = np.append(first, [len(doc), len(doc)])[passage + 1 + paired[passage]]
             owner = doc[first[passage]]
@@ -248,11 +288,14 @@ def _search(docs: DataFrame, items: Items, weights: np.ndarray, basis: np.ndarra
                 asked = flat[np.repeat(starts[item[k : k + 4096]] - opens, size) + np.arange(size.sum())] * len(at)
                 there = np.searchsorted(places, asked + np.repeat(begin[k : k + 4096], size))
                 there = np.append(places, np.iinfo(np.int64).max)[there] < asked + np.repeat(end[k : k + 4096], size)
-                for i in k + np.flatnonzero(np.add.reduceat(there, opens, dtype=np.int64) >= shared * size - 1e-6):
+                for i in k + np.flatnonzero(np.add.reduceat(there, opens, dtype=np.int64) >= least[k : k + 4096] * size - 1e-6):
                     j, found = int(item[i]), term[begin[i] : end[i]]
                     share = common_words(found, items.words[j]) / len(items.words[j])
-                    if share >= shared and share > best.get((owner[i], j), (0, 0))[1] and 2 * common_words(found, items.answers[j]) >= len(items.answers[j]):
-                        best[owner[i], j] = (_cosine(vectors, found, items.words[j]), share)
+                    if share < least[i] or share <= best.get((owner[i], j), (0, 0))[1] or 2 * common_words(found, items.answers[j]) < len(items.answers[j]):
+                        continue
+                    cosine = _cosine(vectors, found, items.words[j])
+                    if share >= shared or cosine >= NEAR_STRETCH and _covers(found, items.words[j], reworded):
+                        best[owner[i], j] = (cosine, share)
             if best:
                 keys = list(best)
                 yield pa.RecordBatch.from_arrays(
@@ -283,13 +326,14 @@ def _find_short(docs: DataFrame, items: Items, kinds: tuple[str, str]) -> DataFr
     return text.text_of(docs).mapInArrow(run, f"doc_id {kinds[0]}, item_id {kinds[1]}, cosine double, shared double")
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, shared: float = 0.6, rank: int = 256) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, shared: float = 0.6, rank: int = 256, reworded: float = 0.4) -> DataFrame:
     """``doc_id``, ``item_id``, the share of the item's words that the document has in order
     (``shared``), and the latent ``cosine`` of the item and the nearest stretch of its own length
     there, for every document that holds a benchmark item.
 
     A passage counts when at least ``shared`` of the item's words follow in order there, and half of
-    the words of its answer, if it has one (column ``answer``). Word weights
+    the words of its answer, if it has one (column ``answer``). For a passage near the item in the latent
+    space ``reworded`` of the words of either half are enough: that finds paraphrases. Word weights
     and the latent basis come from all documents. Items under eight words, which reworded can't be told
     from chance, are found word for word. Null text holds and is no item. Repeated items are reported
     under each of their ids; empty tables give no rows, and rows that repeat a ``doc_id`` are searched each.
@@ -308,7 +352,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, shared: float = 0.6, rank:
             counts, total = term_counts(docs, items)
             weights = np.where(counts > COMMON * total, 0, np.log((total + 1) / (counts + 0.5)).clip(0.05))
             basis = latent_basis(docs, items, weights, rank)
-            found = found.unionAll(_search(docs, items, weights, basis, shared, kinds))
+            found = found.unionAll(_search(docs, items, weights, basis, shared, reworded, kinds))
     return found
 
 
