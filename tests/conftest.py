@@ -13,7 +13,7 @@ time.tzset()
 
 TABLES = [
     "unlock_feed", "appointment_feed", "security_list", "company_profiles", "landed_unlocks",
-    "landed_appointments", "fetch_log", "outage_log", "events", "lineitem",
+    "landed_appointments", "fetch_log", "outage_log", "unlock_requests", "events", "lineitem",
 ]
 
 

@@ -1,10 +1,12 @@
 """The remote fetch stage and the API-backed backfill, with a stub client made up for the tests."""
 
+import pytest
+
 from tests.helpers import D
 from windfill.datasets import SHARE_FLOAT, SHARE_FLOAT_COLUMNS
 from windfill.operators.landing import backfill_from_api
 from windfill.operators.manifest import checkpoint_state
-from windfill.sources.remote import Pacer, RetryPolicy, call_with_retry, fetch_requests
+from windfill.sources.remote import Pacer, RequestsFailed, RetryPolicy, call_with_retry, fetch_requests
 from windfill.session import new_dir
 from windfill.sources.store import Store
 
@@ -105,8 +107,12 @@ def test_api_backfill_splits_a_full_week_into_days(spark):
 
 def test_api_backfill_records_failures_and_lands_the_rest(spark):
     store = Store(spark, new_dir(spark, "store"))
-    res = backfill_from_api(spark, store, stub_client, SHARE_FLOAT, D(2024, 1, 1), D(2024, 1, 7), work=new_dir(spark, "w"),
-                            run_id=8, threshold=5, rpm=0, policy=RetryPolicy(attempts=1, base=0.0))
-    report = {(r.window_start, r.window_end): r.status for r in res.report.collect()}
+    run = dict(threshold=5, rpm=0, policy=RetryPolicy(attempts=1, base=0.0))
+    with pytest.raises(RequestsFailed) as failure:
+        backfill_from_api(spark, store, stub_client, SHARE_FLOAT, D(2024, 1, 1), D(2024, 1, 7), work=new_dir(spark, "w"), run_id=8, **run)
+    report = {(r.window_start, r.window_end): r.status for r in failure.value.result.report.collect()}
     assert report[(D(2024, 1, 5), D(2024, 1, 5))] == "failed"
     assert sum(1 for v in report.values() if v == "landed") == 6
+    run["policy"] = RetryPolicy(base=0.0)
+    again = backfill_from_api(spark, store, stub_client, SHARE_FLOAT, D(2024, 1, 1), D(2024, 1, 7), work=new_dir(spark, "w"), run_id=9, resume=True, **run)
+    assert [r.window_start for r in again.report.where("status = 'landed'").collect()] == [D(2024, 1, 5)]

@@ -19,11 +19,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from windfill.datasets import DatasetSpec
+from windfill.datasets import FEED_LINEAGE, DatasetSpec
 from windfill.functions.dates import date_text_reason
 from windfill.operators.dedup import keep_last, number_rows
-from windfill.operators.manifest import checkpoints, failed_windows, live_entries
+from windfill.operators.manifest import checkpoints, failed_windows, first_missing_day, live_entries
 from windfill.operators.windowing import dated_rows, day_counts, grid_for, window_raw_rows
 from windfill.sources.store import Store, own_raw_schema
 from windfill.sources.tables import stage
@@ -298,26 +299,27 @@ def backfill_from_api(
     policy=None,
     clock=None,
     sleep=None,
+    lineage: Sequence[str] = (),
 ) -> RunResult:
     """Backfill ``spec`` from a remote API: one request per planned window, then one per day
     of every multi-day window whose response reached ``threshold`` (the first response is
     discarded, since it may be truncated), then landing as for a table source.
 
     Each fetch pass is written once and read back, so a lazy plan never calls the API twice.
-    Requests that fail after all retries are recorded as ``failed`` and land nothing; the
-    rest land. ``client_factory`` returns a callable taking a request dict with ``dataset``,
+    Requests that fail after all retries are recorded as ``failed`` and land nothing; once the
+    rest is stored, ``RequestsFailed`` is raised with the result. ``resume`` starts at the window of the
+    first missing day, so at the first failure. ``lineage`` names feed columns of the responses that tell
+    which of two rows is newer; without them the later row of a response is. ``client_factory`` returns a callable taking a request dict with ``dataset``,
     ``window_start`` and ``window_end``.
     """
     import time as _time
 
-    from windfill.sources.remote import RetryPolicy, fetch_requests
+    from windfill.sources.remote import RequestsFailed, RetryPolicy, fetch_requests
 
     grain = grain or spec.grain
     threshold = spec.threshold if threshold == -1 else threshold
     manifest = store.manifest()
-    if resume:
-        start = effective_start(manifest, spec.name, start)
-    response = spec.columns
+    response = T.StructType([*spec.columns.fields, *[T.StructField(n, t) for n, t in FEED_LINEAGE if n in lineage]])
     opts = dict(rpm=rpm, partitions=partitions, policy=policy or RetryPolicy(),
                 clock=clock or _time.monotonic, sleep=sleep or _time.sleep)
     null_date = F.lit(None).cast("date")
@@ -325,6 +327,8 @@ def backfill_from_api(
         grid = spark.createDataFrame([], "window_start date, window_end date")
     else:
         grid = grid_for(spark, start, end, grain)
+    if resume:
+        grid = grid.where(F.col("window_end") >= F.lit(first_missing_day(manifest, spec.name, start, end)))
     live = live_entries(manifest, spec.name).select("window_start", "window_end", F.col("status").alias("_live"))
     g = grid.join(live, ["window_start", "window_end"], "left")
     if force:
@@ -381,8 +385,8 @@ def backfill_from_api(
     plan = stage(plan, f"{work}/plan")
     landed = plan.where(F.col("status") == "landed").select("window_start", "window_end")
     rows = first.unionByName(second).where(F.col("kind") == "row").join(landed, ["window_start", "window_end"], "left_semi")
-    cols = spec.column_names
-    kept = keep_last(rows, ["window_start", "window_end", *spec.keys], ["resp_row"]).select(
+    cols = response.fieldNames()
+    kept = keep_last(rows, ["window_start", "window_end", *spec.keys], [*lineage, "resp_row"]).select(
         "window_start", "window_end", "resp_row", *cols
     )
     store.append_raw(spec.name, kept, run_id)
@@ -407,4 +411,42 @@ def backfill_from_api(
         ((F.col("status") == "landed") & F.coalesce(F.col("raw_rows") >= F.lit(limit), F.lit(False))).alias("truncated"),
         "replaced",
     )
-    return RunResult(run_id, report, summarize(spec.name, report))
+    result = RunResult(run_id, report, summarize(spec.name, report))
+    failed = staged.where(F.col("status") == "failed").count()
+    if failed:
+        raise RequestsFailed(failed, result)
+    return result
+
+
+def land_requests(store: Store, requests: DataFrame, client_factory, spec: DatasetSpec, *, work: str, run_id: int, policy=None, **options) -> DataFrame:
+    """Fetch any table of requests (``request_id``, ``window_start``, ``window_end``; other columns go to the
+    client) and store what was answered: each window once, also if several requests ask for it, with the
+    last row per key by the feed's order. ``options`` are those of ``fetch_requests``.
+
+    One row per request: ``status`` (landed or failed), ``calls``, ``wait_seconds`` between them,
+    ``raw_rows`` and ``rows`` (null for failures). If requests failed, ``RequestsFailed`` is raised with
+    this table after everything else is stored.
+    """
+    from windfill.sources.remote import RequestsFailed, RetryPolicy, fetch_requests
+
+    policy, window = policy or RetryPolicy(), ["window_start", "window_end"]
+    response = T.StructType([*spec.columns.fields, *[T.StructField(n, t) for n, t in FEED_LINEAGE]])
+    fetched = stage(fetch_requests(requests, client_factory, response, policy=policy, **options), f"{work}/fetched")
+    rows = keep_last(fetched.where("kind = 'row'"), ["request_id", *window, *spec.keys], FEED_ORDER)
+    kept = rows.groupBy("request_id").agg(F.count("*").alias("kept"))
+    waits = F.array(*[F.lit(policy.waited(calls)) for calls in range(1, policy.attempts + 1)])
+    done = F.col("error").isNull()
+    report = fetched.where("kind = 'status'").join(kept, "request_id", "left").select(
+        "request_id", *window, F.when(done, "landed").otherwise("failed").alias("status"), F.col("attempts").cast("long").alias("calls"),
+        F.element_at(waits, F.col("attempts")).alias("wait_seconds"), "raw_rows", F.when(done, F.coalesce("kept", F.lit(0))).cast("long").alias("rows"),
+    )
+    report = stage(report, f"{work}/report")
+    store.append_raw(spec.name, keep_last(rows, [*window, *spec.keys], [*FEED_ORDER, "request_id"]).select(*window, "resp_row", *response.fieldNames()), run_id)
+    entries = report.groupBy(*window).agg(F.max("status").alias("status"), F.max("raw_rows").alias("raw_rows"), F.max("rows").alias("rows"))
+    store.append_manifest(entries.select(
+        F.lit(run_id).alias("run_id"), F.lit(spec.name).alias("dataset"), *window, "status", "raw_rows", "rows", F.current_timestamp().alias("finished_at"),
+    ))
+    failed = report.where("status = 'failed'").count()
+    if failed:
+        raise RequestsFailed(failed, report)
+    return report

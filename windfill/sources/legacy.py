@@ -15,7 +15,10 @@ from pyspark.sql import types as T
 
 from windfill.datasets import RAW_PREFIX, RAW_SCHEMAS
 from windfill.functions.dates import repair_legacy_date
-from windfill.sources.tables import bind_by_header, csv_width, read_csv_records
+from windfill.operators.manifest import live_entries
+from windfill.session import names_in
+from windfill.sources.store import Store
+from windfill.sources.tables import bind_by_header, csv_width, read_csv_records, stage
 
 # Date columns of each dataset that old files may carry as float text.
 LEGACY_DATE_COLUMNS = {
@@ -46,3 +49,27 @@ def import_legacy_raw(spark: SparkSession, folder: str, dataset: str) -> DataFra
         F.col("_row").cast("long").alias("_row"),
         *cols,
     )
+
+
+def adopt_legacy_zone(store: Store, folder: str, dataset: str, *, work: str, run_id: int) -> DataFrame:
+    """Store the windows of an old raw zone under ``run_id`` and enter them in the manifest, files without
+    records too, so that later runs skip them and consolidation merges them with newer windows. Windows that
+    the store holds already stay as they are. Returns the new entries."""
+    spark, window = store.spark, ["window_start", "window_end"]
+    names = spark.createDataFrame([(n,) for n in names_in(spark, folder) if n.startswith(f"{dataset}_")], "name string")
+    bounds = [F.to_date(F.regexp_extract("name", FILE_BOUNDS, k + 1), "yyyyMMdd").alias(c) for k, c in enumerate(window)]
+    files = names.where(F.col("name").rlike(FILE_BOUNDS)).select(*bounds).distinct()
+    new = stage(files.join(live_entries(store.manifest(), dataset), window, "left_anti"), f"{work}/windows")
+    if new.isEmpty():
+        return store.manifest().limit(0)
+    rows = import_legacy_raw(spark, folder, dataset).withColumnRenamed("_row", "resp_row")
+    store.append_raw(dataset, rows.join(F.broadcast(new), window, "left_semi"), run_id)
+    stored = store.raw(dataset).where(F.col("run_id") == run_id).groupBy(*window).agg(F.count("*").alias("n"))
+    n = F.coalesce("n", F.lit(0)).cast("long")
+    entries = new.join(stored, window, "left").select(
+        F.lit(run_id).alias("run_id"), F.lit(dataset).alias("dataset"), *window, F.lit("landed").alias("status"), n.alias("raw_rows"),
+        n.alias("rows"), F.current_timestamp().alias("finished_at"),
+    )
+    entries = stage(entries, f"{work}/entries")
+    store.append_manifest(entries)
+    return entries

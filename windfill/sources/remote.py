@@ -45,6 +45,19 @@ class RetryPolicy:
         """Seconds to wait after failed call number ``attempt`` (1-based)."""
         return min(self.base * 2 ** (attempt - 1), self.cap)
 
+    def waited(self, calls: int) -> float:
+        """Seconds waited between ``calls`` calls of one request."""
+        return float(sum(self.delay(k) for k in range(1, calls)))
+
+
+class RequestsFailed(RuntimeError):
+    """Some requests failed for good. Everything else was stored before; ``result`` is what the job would
+    have returned."""
+
+    def __init__(self, failed: int, result):
+        super().__init__(f"{failed} requests failed after all retries; the others are stored")
+        self.result = result
+
 
 class Pacer:
     """Spaces calls at least ``interval`` seconds apart; an interval of 0 turns pacing off."""
