@@ -9,7 +9,8 @@ import pytest
 
 from tests.helpers import D, feed, manifest, ts, unlock
 from windfill.datasets import SHARE_FLOAT
-from windfill.operators.consolidate import publish_consolidated, upsert
+from windfill.jobs.publications import publish_runs
+from windfill.operators.consolidate import consolidate, publish_consolidated, upsert
 from windfill.operators.landing import backfill
 from windfill.operators.manifest import first_missing_day
 from windfill.session import create_once, new_dir, read_text
@@ -98,6 +99,31 @@ def test_expiry_keeps_what_readers_may_use(spark):
     assert table.expire(now + 1000 * day, day)[0] == [2] and holders(st) == ["d"]
 
 
+def test_all_runs_are_published_in_one_pass(spark):
+    """Each version is what consolidation gives after its run, every row is stored once, and expiry frees
+    what only the retired versions had."""
+    st, days = store(spark), ["20240102", "20240109", "20240201"]
+    for run in range(1, 7):
+        rows = [unlock(k, day, holder=f"h{k}", share=float(run // 3)) for k, day in enumerate(days) if (run + k) % 4]
+        land(spark, st, rows, start=D(2024, 1, 1 + run % 2), end=D(2024, 2, 4), run_id=run)
+    publish_runs(st, "share_float")
+    table, log = st.table("share_float"), st.manifest()
+    versions = [table.version(number) for number in table.numbers()]
+    assert len(versions) == 6 and len(os.listdir(st.path("curated", "share_float", "data"))) == 1
+
+    def held(rows):
+        return sorted((r.holder_name, r.float_share) for r in rows.collect())
+
+    want = [held(consolidate(st.raw("share_float"), log.where(f"run_id <= {run}"), "share_float", SHARE_FLOAT.keys)) for run in range(1, 7)]
+    assert [held(table.read(version)) for version in versions] == want
+    assert table.count_rows(versions) == {k: len(rows) for k, rows in enumerate(want)} == {v.number: v.rows for v in versions}
+    before, now = files(st), dt.datetime.fromtimestamp(versions[4].published_at, dt.timezone.utc)
+    assert table.expire(now, dt.timedelta(0))[0] == [0, 1, 2, 3] and len(files(st)) < len(before)
+    assert [held(table.read(version)) for version in versions[4:]] == want[4:]
+    merge_batch(st, SHARE_FLOAT, feed(spark, [unlock(9, "20240301", holder="later")]), 0, "s")
+    assert held(st.curated("share_float")) == sorted([*want[5], ("later", 1.0)])
+
+
 def test_a_stream_does_not_bring_back_withdrawn_rows(spark):
     st = store(spark)
     land(spark, st, [unlock(1, "20240102", holder="a"), unlock(2, "20240102", holder="withdrawn")])

@@ -82,8 +82,6 @@ def expire_curated_versions(
         table = store.table(dataset)
         versions = [table.version(number) for number in table.numbers()]
         retired, _ = table.expire(now, retention)
-        for version in versions:
-            kept = version.number not in retired
-            left = table.read(version, curated_schema(dataset)).count() if kept else None
-            rows.append((dataset, version.about["run_id"], version.about["published_us"], kept, left))
+        left = table.count_rows([version for version in versions if version.number not in retired])
+        rows += [(dataset, v.about["run_id"], v.about["published_us"], v.number in left, left.get(v.number)) for v in versions]
     return _history(spark, rows, "kept boolean, rows long").select("dataset", "run_id", "published_at", "kept", "rows")
