@@ -4,7 +4,7 @@ import pytest
 
 from tests.helpers import feed, unlock
 from windfill.datasets import SHARE_FLOAT, SHARE_FLOAT_COLUMNS, STK_MANAGERS
-from windfill.operators.dedup import conform, keep_last, project_fields, union_by_name
+from windfill.operators.dedup import conform, keep_last, number_rows, project_fields, union_by_name
 
 ORDER = ["published_at", "pub_seq"]
 
@@ -106,3 +106,15 @@ def test_strict_date_text(spark, text, ok):
     if not ok:
         expect = "empty" if text == "" else ("legacy_float" if text == "20240101.0" else "other")
         assert r.why == expect
+
+
+def test_numbering_does_not_shuffle_rows_again(spark, tmp_path):
+    """The offsets of the numbering are few, so they go to the rows, also where statistics don't tell."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = number_rows(feed(spark, [unlock(k, "20240105") for k in range(9)]), ["float_date"], ["pub_seq"], "position", str(tmp_path / "rows"))
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.pub_seq, r.position) for r in rows.collect()) == [(k, k) for k in range(9)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

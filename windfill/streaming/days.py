@@ -110,12 +110,8 @@ def follow_days(
         answers = stage(batch, f"{store.root}/stream_work/days/batch={first_run + batch_id}")
         windows = [F.col("day").alias("window_start"), F.col("day").alias("window_end")]
         kept = keep_last(answers.where("resp_row IS NOT NULL"), ["day", *spec.keys], FEED_ORDER)
-        entries = answers.groupBy("day").agg(F.count("resp_row").alias("raw_rows")).join(kept.groupBy("day").agg(F.count("*").alias("n")), "day", "left")
-        entries = entries.select(
-            F.lit(first_run + batch_id).alias("run_id"), F.lit(spec.name).alias("dataset"), *windows, F.lit("landed").alias("status"), "raw_rows",
-            F.coalesce("n", F.lit(0)).alias("rows"), F.current_timestamp().alias("finished_at"),
-        )
-        store.put_batch(spec.name, kept.select(*windows, "*"), entries, first_run + batch_id)
+        counts = answers.groupBy(*windows).agg(F.count("resp_row").alias("raw_rows"))
+        store.put_batch(spec.name, kept.select(*windows, "*"), counts, first_run + batch_id)
 
     query = spark.readStream.format("finished_days").load().writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     query.trigger(availableNow=True).start().awaitTermination()
