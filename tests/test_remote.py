@@ -116,3 +116,29 @@ def test_api_backfill_records_failures_and_lands_the_rest(spark):
     run["policy"] = RetryPolicy(base=0.0)
     again = backfill_from_api(spark, store, stub_client, SHARE_FLOAT, D(2024, 1, 1), D(2024, 1, 7), work=new_dir(spark, "w"), run_id=9, resume=True, **run)
     assert [r.window_start for r in again.report.where("status = 'landed'").collect()] == [D(2024, 1, 5)]
+
+
+def paged_client():
+    """Answers in frames made up for the tests; the first call breaks off after one frame."""
+    import pandas as pd
+
+    calls = []
+
+    def pages(day, breaks):
+        for page in range(3):
+            yield pd.DataFrame({"ts_code": [f"{page}{k}" for k in range(2)], "float_date": day.strftime("%Y%m%d"), "pub_seq": [2 * page, 2 * page + 1]})
+            if breaks:
+                raise ConnectionError("reset")
+
+    def call(req):
+        calls.append(1)
+        return pages(req["window_start"], len(calls) == 1)
+
+    return call
+
+
+def test_streamed_answer_counts_only_once_it_is_whole(spark):
+    reqs = spark.createDataFrame([(D(2024, 1, 1), D(2024, 1, 1))], "window_start date, window_end date")
+    rows = fetch_requests(reqs, paged_client, SHARE_FLOAT_COLUMNS, rpm=0, policy=RetryPolicy(base=0.0)).collect()
+    assert sorted((r.resp_row, r.ts_code) for r in rows if r.kind == "row") == list(enumerate(["00", "01", "10", "11", "20", "21"]))
+    assert [(r.attempts, r.raw_rows, r.error) for r in rows if r.kind == "status"] == [(2, 6, None)]

@@ -7,13 +7,17 @@ retried after ``min(base * 2 ** (attempt - 1), cap)`` seconds, up to ``attempts`
 all; a request that still fails yields a status row with the error instead of aborting the
 stage, so the successes land and the failures are recorded. Calls are at-least-once: a task
 that Spark retries repeats its calls, so write the result once and read it back.
+
+A client may return its answer as an iterator of frames. Then no answer has to fit into memory.
 """
 
 from __future__ import annotations
 
+import pickle
 import sys
+import tempfile
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
@@ -24,6 +28,12 @@ from pyspark.sql import types as T
 # Ship this module's helpers with the task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Answer = pd.DataFrame | Iterable[pd.DataFrame] | None
+
+# Rows that are converted at once, and bytes of a streamed answer that stay in memory.
+PIECE_ROWS = 10_000
+SPOOL_BYTES = 16 << 20
+
 STATUS_FIELDS = [
     T.StructField("kind", T.StringType(), False),
     T.StructField("resp_row", T.LongType(), True),
@@ -90,9 +100,25 @@ def call_with_retry(fn: Callable[[], object], pacer: Pacer, policy: RetryPolicy,
     return None, policy.attempts, error
 
 
+def received(answer: Answer) -> tuple[int, Iterator[pd.DataFrame]]:
+    """The number of rows of a whole answer, and its rows in pieces. The frames of a streamed answer are
+    kept in a temporary file until its end, so a call that breaks off half way leaves no rows."""
+    if answer is None:
+        return 0, iter(())
+    if isinstance(answer, pd.DataFrame):
+        return len(answer), (answer.iloc[k:k + PIECE_ROWS] for k in range(0, len(answer), PIECE_ROWS))
+    spool, rows, pieces = tempfile.SpooledTemporaryFile(SPOOL_BYTES), 0, 0
+    for frame in answer:
+        for piece in received(frame)[1]:
+            pickle.dump(piece, spool, pickle.HIGHEST_PROTOCOL)
+            rows, pieces = rows + len(piece), pieces + 1
+    spool.seek(0)
+    return rows, (pickle.load(spool) for _ in range(pieces))
+
+
 def fetch_requests(
     requests: DataFrame,
-    client_factory: Callable[[], Callable[[dict], pd.DataFrame | None]],
+    client_factory: Callable[[], Callable[[dict], Answer]],
     response_schema: T.StructType,
     *,
     rpm: float = 200,
@@ -125,17 +151,19 @@ def fetch_requests(
         pacer = Pacer(interval, clock, sleep, first_delay=stagger)
         for pdf in batches:
             for req in pdf.to_dict("records"):
-                resp, attempts, error = call_with_retry(lambda: client(req), pacer, policy, sleep)
-                frame = pd.DataFrame(columns=resp_cols) if resp is None else resp
-                n = 0 if error else len(frame)
-                if not error and n:
-                    body = pd.DataFrame({c: (frame[c] if c in frame.columns else None) for c in resp_cols})
+                answer, attempts, error = call_with_retry(lambda: received(client(req)), pacer, policy, sleep)
+                n, frames = answer or (0, ())
+                done = 0
+                for frame in frames:
+                    size = len(frame)
+                    body = pd.DataFrame({c: (frame[c] if c in frame.columns else None) for c in resp_cols}, index=frame.index)
                     body = body.astype(object).where(pd.notna(body), None)
-                    head = pd.DataFrame({c: [req[c]] * n for c in req_cols})
+                    head = pd.DataFrame({c: [req[c]] * size for c in req_cols})
                     head["kind"] = "row"
-                    head["resp_row"] = range(n)
+                    head["resp_row"] = range(done, done + size)
                     rows = pd.concat([head.reset_index(drop=True), body.reset_index(drop=True)], axis=1)
                     rows["attempts"], rows["error"], rows["raw_rows"] = None, None, None
+                    done += size
                     yield rows[[f.name for f in out.fields]]
                 status = {c: [req[c]] for c in req_cols}
                 status.update({"kind": ["status"], "resp_row": [None]})
