@@ -9,6 +9,7 @@ from windfill.operators.manifest import checkpoint_state
 from windfill.sources.remote import Pacer, RequestsFailed, RetryPolicy, call_with_retry, fetch_requests
 from windfill.session import new_dir
 from windfill.sources.store import Store
+from windfill.streaming.days import follow_days
 
 
 def test_retry_waits_double_and_stop_at_the_cap():
@@ -142,3 +143,10 @@ def test_streamed_answer_counts_only_once_it_is_whole(spark):
     rows = fetch_requests(reqs, paged_client, SHARE_FLOAT_COLUMNS, rpm=0, policy=RetryPolicy(base=0.0)).collect()
     assert sorted((r.resp_row, r.ts_code) for r in rows if r.kind == "row") == list(enumerate(["00", "01", "10", "11", "20", "21"]))
     assert [(r.attempts, r.raw_rows, r.error) for r in rows if r.kind == "status"] == [(2, 6, None)]
+
+
+def test_days_are_followed_in_streamed_answers(spark):
+    store, day = Store(spark, new_dir(spark, "store")), D(2024, 1, 1)
+    follow_days(spark, store, SHARE_FLOAT, paged_client, day, day, new_dir(spark, "checkpoint"), rpm=0, policy=RetryPolicy(base=0.0))
+    rows = store.raw("share_float").collect()
+    assert sorted((r.resp_row, r.ts_code, r.pub_seq) for r in rows) == [(k, f"{k // 2}{k % 2}", k) for k in range(6)]

@@ -4,6 +4,7 @@ day asked for, so a restart goes on after the last committed day."""
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import sys
 import time
 import zlib
@@ -36,7 +37,7 @@ def _days_after(offset: dict, end: dict) -> list[dt.date]:
 
 
 def finished_days(
-    client_factory: Callable[[], Callable[[dict], pd.DataFrame | None]],
+    client_factory: Callable[[], Callable[[dict], remote.Answer]],
     response: T.StructType,
     start: dt.date,
     end: dt.date,
@@ -72,13 +73,17 @@ def finished_days(
             client, share = client_factory(), 60.0 / rpm if rpm else 0.0
             pacer = remote.Pacer(share * callers, clock, sleep, first_delay=share * number)
             for day in days:
-                rows, _, error = remote.call_with_retry(lambda: client({"window_start": day, "window_end": day}), pacer, policy, sleep)
+                answer, _, error = remote.call_with_retry(
+                    lambda: remote.received(client({"window_start": day, "window_end": day})), pacer, policy, sleep
+                )
                 if error:
                     raise RuntimeError(f"no answer for {day}: {error}")
-                rows = (pd.DataFrame() if rows is None else rows).reindex(columns=response.fieldNames())
-                rows = rows.assign(**{c: pd.to_datetime(rows[c], utc=True) for c in times}).astype(object)
-                for position, row in enumerate(rows.where(rows.notna(), None).itertuples(index=False, name=None)):
-                    yield (day, position, *row)
+                position = itertools.count()
+                for rows in answer[1]:
+                    rows = rows.reindex(columns=response.fieldNames())
+                    rows = rows.assign(**{c: pd.to_datetime(rows[c], utc=True) for c in times}).astype(object)
+                    for row in rows.where(rows.notna(), None).itertuples(index=False, name=None):
+                        yield (day, next(position), *row)
                 yield (day, *[None] * (len(out) - 1))
 
     class FinishedDays(DataSource):
