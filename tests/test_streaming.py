@@ -2,8 +2,10 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from tests.conftest import sql_rows, rows_of
-from tests.helpers import feed, unlock
+from tests.helpers import D, feed, manifest, ts, unlock
 from windfill.datasets import SHARE_FLOAT, UNLOCK_FEED
 from windfill.jobs import oracle_sql as q
 from windfill.jobs.defaults import RANGE_END, RANGE_START
@@ -11,7 +13,7 @@ from windfill.operators.consolidate import live_rows
 from windfill.session import new_dir
 from windfill.sources.store import Store
 from windfill.streaming.consolidate import current, merge_batch, stream_consolidate
-from windfill.streaming.ingest import landed_rows, stream_ingest
+from windfill.streaming.ingest import land_batch, landed_rows, stream_ingest
 
 
 def split_feed(spark, folder, out, parts, reverse=False):
@@ -99,3 +101,17 @@ def test_stream_continues_an_existing_table(spark):
     assert store.curated_version("share_float") == version
     got = {(r["holder_name"], r["float_share"], r["pub_seq"]) for r in current(store, SHARE_FLOAT, UNLOCK_FEED).collect()}
     assert got == {("stays", 1.0, None), ("corrected", 7.0, 3), ("another stream", 1.0, 5)}
+
+
+def test_rows_of_stream_batches_are_not_compared_again(spark):
+    """Only runs that may have stored a key twice are."""
+    store, start, end = Store(spark, new_dir(spark, "landed")), D(2024, 1, 1), D(2024, 1, 14)
+    batch = feed(spark, [unlock(1, "20240102"), unlock(2, "20240102", share=2.0)])
+    land_batch(store, SHARE_FLOAT, batch, 5, start, end, "week", new_dir(spark, "batch"))
+    week = [F.lit(D(2024, 1, 8)).alias("window_start"), F.lit(end).alias("window_end"), F.lit(0).alias("resp_row")]
+    store.append_raw("share_float", feed(spark, [unlock(3, "20240109"), unlock(4, "20240109")]).select(*week, "*"), 6)
+    store.append_manifest(manifest(spark, [(6, "share_float", D(2024, 1, 8), end, "landed", 2, 2, ts(1))]))
+    landed = landed_rows(store, SHARE_FLOAT)
+    assert sorted(r.pub_seq for r in landed.collect()) == [2, 4]
+    streamed, others = (part.toString() for part in map(landed._jdf.queryExecution().analyzed().children().apply, range(2)))
+    assert streamed.count("Window ") < others.count("Window ")
