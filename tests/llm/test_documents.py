@@ -189,6 +189,18 @@ def test_latent_basis_comes_from_all_documents(spark):
         assert abs(basis[again, 0]) > 0.99
 
 
+def test_texts_are_cut_into_known_words_once(spark):
+    """Many small files of texts become few tasks for the latent search, each of which sends on a whole matrix."""
+    item = prose(70, 30)
+    docs = table(spark, [f"{prose(71 + k, 60)} {item}" for k in range(40)] + ODD).repartition(40)
+    items = decontaminate.Items.of([{"item_id": 1, "text": item, "answer": None}])
+    words = decontaminate.known_words(docs, items)
+    assert words.rdd.getNumPartitions() < 20 and decontaminate.known_words(words, items) is words
+    counts, total = decontaminate.term_counts(words, items)
+    assert counts.min() >= 40 and total >= 40 * 4
+    assert sorted(decontaminate.term_counts(docs, items)[0]) == sorted(counts)
+
+
 def test_mix_meets_targets(spark):
     docs = table(spark, [prose(k, 5 + k % 30) for k in range(300)] + ODD)
     plan = curriculum.plan(docs).collect()

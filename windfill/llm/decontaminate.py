@@ -25,8 +25,10 @@ LEAST_WORDS = 8
 ITEMS_AT_ONCE = 5000
 #: Words more frequent than once in 1 / COMMON blocks have no weight in the latent space.
 COMMON = 0.05
-#: Blocks multiplied together, as a dense matrix of the words they have.
+#: Blocks whose latent vectors are compared with the items together.
 ROWS_AT_ONCE = 256
+#: Blocks multiplied together, as a dense matrix of the words they have: few, since most have few words in common.
+DENSE_ROWS = 24
 #: Least latent cosine of a passage that is looked at again, and of the item and its own length there.
 NEAR_PASSAGE = 0.45
 NEAR_STRETCH = 0.5
@@ -35,6 +37,7 @@ TERMS_AT_ONCE = 64
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _TABLE_BITS = 20
+WORD_COLUMNS = ["terms", "blocks", "n_blocks"]
 
 
 def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -96,22 +99,74 @@ def _blocks(doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(opens) - 1, np.flatnonzero(opens)
 
 
-def term_counts(docs: DataFrame, items: Items) -> tuple[np.ndarray, int]:
-    """How often each word of the items stands in all documents, and their number of blocks."""
+def _numbers(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Consecutive stretches of ``values`` as binary values of 32-bit numbers."""
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(values.astype(np.int32))])
+
+
+def known_words(docs: DataFrame, items: Items) -> DataFrame:
+    """The items' words in every text that has words: their numbers (``terms``), the block of the text in which
+    each stands (``blocks``), and the text's number of blocks. Written once, since it is read several times; given
+    such a table, returns it."""
+    if docs.columns == WORD_COLUMNS:
+        return docs
     seen = items.seen()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, total = np.zeros(len(items.vocabulary), np.int64), 0
-        for _, data, offsets in text.slices(batches):
+        for rows, data, offsets in text.slices(batches):
             hashes, doc, _, _ = _word_hashes(data, offsets)
-            if len(hashes):
-                counts += np.bincount(items.hits(hashes, seen)[1], minlength=len(counts))
-                total += len(_blocks(doc)[1])
+            if not len(hashes):
+                continue
+            at, term = items.hits(hashes, seen)
+            block, first = _blocks(doc)
+            each = np.arange(rows.num_rows + 1)
+            opens, ends = np.searchsorted(doc[first], each), np.searchsorted(doc[at], each)
+            yield pa.RecordBatch.from_arrays(
+                [_numbers(term, ends), _numbers(block[at] - opens[doc[at]], ends), pa.array(np.diff(opens))], WORD_COLUMNS
+            )
+
+    found = docs.select("text").mapInArrow(run, "terms binary, blocks binary, n_blocks long").where("n_blocks > 0")
+    return stage(found, new_dir(docs.sparkSession, "known-words"))
+
+
+def _terms(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of a batch of ``known_words``, and the block of each, counted over all its texts."""
+    found = []
+    for name in ("terms", "blocks"):
+        column = batch.column(name).cast(pa.large_binary())
+        _, offsets, data = column.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] // 4
+        found.append(np.frombuffer(data, np.int32)[offsets[0] : offsets[-1]] if data and data.size else np.zeros(0, np.int32))
+    n_blocks = batch.column("n_blocks").to_numpy()
+    return found[0], found[1] + np.repeat(np.cumsum(n_blocks) - n_blocks, np.diff(offsets))
+
+
+def _dense(block: np.ndarray, term: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Word counts of the blocks that have words, some blocks at a time: their places among these blocks, the words
+    they have, and a matrix of how often."""
+    new = np.append(True, block[1:] != block[:-1])
+    nth, edges = np.cumsum(new) - 1, np.append(np.flatnonzero(new)[::DENSE_ROWS], len(block))
+    for low, high in zip(edges[:-1], edges[1:]):
+        own, column = np.unique(term[low:high], return_inverse=True)
+        rows = slice(nth[low], nth[high - 1] + 1)
+        cells = (nth[low:high] - rows.start) * len(own) + column
+        yield rows, own, np.bincount(cells, minlength=(rows.stop - rows.start) * len(own)).reshape(-1, len(own)).astype(np.float32)
+
+
+def term_counts(docs: DataFrame, items: Items) -> tuple[np.ndarray, int]:
+    """How often each word of the items stands in all documents (or their ``known_words``), and their number of blocks."""
+    size = len(items.vocabulary)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, total = np.zeros(size, np.int64), 0
+        for batch in batches:
+            counts += np.bincount(_terms(batch)[0], minlength=size)
+            total += int(batch.column("n_blocks").to_numpy().sum())
         there = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(there, -1)), pa.array(np.append(counts[there], total))], ["term", "n"])
 
-    rows = docs.select("text").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
-    out = np.zeros(len(items.vocabulary) + 1, np.int64)
+    rows = known_words(docs, items).mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
+    out = np.zeros(size + 1, np.int64)
     for r in rows:
         out[r["term"]] = r["n"]
     return out[:-1], int(out[-1])
@@ -121,9 +176,7 @@ def latent_basis(docs: DataFrame, items: Items, weights: np.ndarray, rank: int)
     """Columns: the leading right singular vectors of the TF-IDF matrix A whose rows are the items and
     the blocks of all documents. Randomised: tasks multiply their rows of A'A with a random matrix,
     twice, and the products are added up by term; the small sum is factorised here."""
-    spark = docs.sparkSession
-    texts = docs.select("text").where("text IS NOT NULL")
-    seen, size = items.seen(), len(weights)
+    spark, size, words = docs.sparkSession, len(weights), known_words(docs, items)
     own = np.zeros((len(items.words), size))
     for k, w in enumerate(items.words):
         np.add.at(own[k], w, weights[w])
@@ -135,25 +188,13 @@ def latent_basis(docs: DataFrame, items: Items, weights: np.ndarray, rank: int)
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             scaled, out = sent.value * weights[:, None].astype(np.float32), np.zeros(right.shape)
-            for _, data, offsets in text.slices(batches):
-                hashes, doc, _, _ = _word_hashes(data, offsets)
-                if not len(hashes):
-                    continue
-                at, term = items.hits(hashes, seen)
-                at, term = at[weights[term] > 0], term[weights[term] > 0]
-                row = _blocks(doc)[0][at]
-                if not len(row):
-                    continue
-                opens = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
-                nth = np.cumsum(np.append(False, row[1:] != row[:-1]))
-                edges = np.append(opens[::ROWS_AT_ONCE], len(row))
-                for low, high in zip(edges[:-1], edges[1:]):
-                    own_terms, column = np.unique(term[low:high], return_inverse=True)
-                    cell = (nth[low:high] - nth[low]) * len(own_terms) + column
-                    counts = np.bincount(cell, minlength=(nth[high - 1] - nth[low] + 1) * len(own_terms))
-                    counts = counts.reshape(-1, len(own_terms)).astype(np.float32)
-                    norm = counts @ squares[own_terms]
-                    out[own_terms] += counts.T @ (counts @ scaled[own_terms] / norm[:, None])
+            for batch in batches:
+                term, block = _terms(batch)
+                weighs = weights[term] > 0
+                if weighs.any():
+                    for _, own_terms, counts in _dense(block[weighs], term[weighs]):
+                        norm = counts @ squares[own_terms]
+                        out[own_terms] += counts.T @ (counts @ scaled[own_terms] / norm[:, None])
             out *= weights[:, None]
             for k in range(0, size, TERMS_AT_ONCE):
                 if out[k : k + TERMS_AT_ONCE].any():
@@ -169,7 +210,7 @@ def latent_basis(docs: DataFrame, items: Items, weights: np.ndarray, rank: int)
 
         total = own.T @ (own @ right)
         kind = "term long, rows binary"
-        for r in texts.mapInArrow(run, kind).repartition("term").mapInArrow(add, kind).collect():
+        for r in words.mapInArrow(run, kind).repartition("term").mapInArrow(add, kind).collect():
             rows = np.frombuffer(r["rows"]).reshape(-1, right.shape[1])
             total[r["term"] : r["term"] + len(rows)] += rows
         return total
@@ -220,9 +261,10 @@ def _near_passages(vectors: np.ndarray, asked: np.ndarray, term: np.ndarray, blo
         if begin == end:
             continue
         own = block[begin:end] - low
-        opens = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+        held = own[np.append(True, own[1:] != own[:-1])]
         latent = np.zeros((ROWS_AT_ONCE + 1, vectors.shape[1]), np.float32)
-        latent[own[opens]] = np.add.reduceat(vectors[term[begin:end]], opens, axis=0)
+        for rows, own_terms, counts in _dense(own, term[begin:end]):
+            latent[held[rows]] = counts @ vectors[own_terms]
         both = paired[low : low + ROWS_AT_ONCE]
         latent[: len(both)][both] += latent[1 : len(both) + 1][both]
         latent = latent[: len(both)]
@@ -349,9 +391,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, shared: float = 0.6, rank:
         if items.short:
             found = found.unionAll(_find_short(docs, items, kinds))
         if items.ids:
-            counts, total = term_counts(docs, items)
+            words = known_words(docs, items)
+            counts, total = term_counts(words, items)
             weights = np.where(counts > COMMON * total, 0, np.log((total + 1) / (counts + 0.5)).clip(0.05))
-            basis = latent_basis(docs, items, weights, rank)
+            basis = latent_basis(words, items, weights, rank)
             found = found.unionAll(_search(docs, items, weights, basis, shared, reworded, kinds))
     return found
 
