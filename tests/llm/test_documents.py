@@ -122,6 +122,27 @@ def test_near_copy_classes_equal_comparing_all_pairs(spark):
     assert {r.doc_id: r.class_id for r in near_copies.find_classes(table(spark, texts)).collect()} == dict(enumerate(want))
 
 
+def test_few_texts_of_a_large_group_are_compared_one_by_one(spark, monkeypatch):
+    base, rng, texts = prose(22, 400).split(), random.Random(23), []
+    for _ in range(250):
+        words = list(base)
+        for k in rng.sample(range(400), rng.randint(3, 6)):
+            words[k] = rng.choice(VOCABULARY)
+        texts.append(" ".join(words))
+    real, pairs = near_copies._across_classes, []
+
+    def counted(*args):
+        found = real(*args)
+        pairs.append(found.count())
+        return found
+
+    monkeypatch.setattr(near_copies, "_across_classes", counted)
+    found = near_copies.find_classes(table(spark, texts)).collect()
+    monkeypatch.setattr(near_copies, "LEADS", near_copies.SHARED_LEADS)
+    assert sorted(near_copies.find_classes(table(spark, texts)).collect()) == sorted(found)
+    assert 4 * pairs[0] < pairs[1], pairs
+
+
 def test_leaks_verbatim_and_reworded(spark):
     item = prose(8, 30).split()
     reworded = [w if k % 5 else "changed" for k, w in enumerate(item)]

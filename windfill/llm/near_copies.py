@@ -23,6 +23,9 @@ RUN_WORDS = 5
 #: At an overlap of 0.8 two documents share none of 30 bands of 5 once in 150,000 pairs.
 BANDS, BAND_ROWS = 30, 5
 PLACES = BANDS * BAND_ROWS
+#: Members of each bucket that the others meet, one after another. The first are picked alike in all buckets
+#: of a group, which gives few pairs; the later ones differ, so texts that the first don't reach meet many others.
+SHARED_LEADS, LEADS = 2, 5
 
 
 def runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -155,12 +158,19 @@ def _merge(classes: DataFrame, links: DataFrame) -> DataFrame:
     return stage(merged, new_dir(classes.sparkSession, "classes"))
 
 
+def _mixed(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of buckets that hold several classes, with their class."""
+    tagged = members.join(classes, "id")
+    mixed = tagged.groupBy("key").agg(F.min("class").alias("first"), F.max("class").alias("last")).where("first <> last").select("key")
+    return tagged.join(mixed, "key", "left_semi")
+
+
 def find_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """``doc_id``, ``class_id`` (least id of its class) and ``copy_of`` (least id with the very same
     words) of every document. Documents are in one class when links of ``least`` overlap join them.
 
-    Classes need no more links than hold them together, so a bucket's members first meet two of them,
-    its leads, picked alike in all buckets of a group. What could still link different classes of a bucket is then searched by rare runs
+    Classes need no more links than hold them together, so a bucket's members first meet a few of them,
+    its leads, as long as it holds several classes. What could still link different classes of a bucket is then searched by rare runs
     (``_across_classes``), so that no link between classes is lost and a large group isn't compared
     member by member.
 
@@ -181,8 +191,14 @@ def find_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     bags = stage(bags.mapInArrow(_bags, f"id {kind}, bag binary"), new_dir(spark, "bags"))
 
     classes = texts.select("id", F.col("id").alias("class"))
-    for pick in (F.min_by, F.max_by):
-        leads = members.groupBy("key").agg(pick("id", F.xxhash64("id")).alias("lead")).join(classes.select(F.col("id").alias("lead"), F.col("class").alias("lead_class")), "lead")
+    for turn in range(LEADS):
+        if turn:
+            members = stage(_mixed(members, classes).select("key", "id"), new_dir(spark, "buckets"))
+            if members.isEmpty():
+                break
+        draw = F.xxhash64("id", F.lit(turn), *(["key"] if turn >= SHARED_LEADS else []))
+        leads = members.groupBy("key").agg(F.min_by("id", draw).alias("lead"))
+        leads = leads.join(classes.select(F.col("id").alias("lead"), F.col("class").alias("lead_class")), "lead")
         led = members.join(leads, "key").join(classes, "id").where(F.col("class") != F.col("lead_class"))
         led = stage(led.select(F.least("id", "lead").alias("id"), F.greatest("id", "lead").alias("other")).distinct(), new_dir(spark, "pairs"))
         classes = _merge(classes, stage(_measure(led, bags).where(F.col("overlap") >= least), new_dir(spark, "links")))
@@ -215,9 +231,7 @@ def _across_classes(members: DataFrame, classes: DataFrame, bags: DataFrame, lea
     text with that much of its own meets nobody, however many texts share the rest.
     """
     spark = members.sparkSession
-    tagged = members.join(classes, "id")
-    mixed = tagged.groupBy("key").agg(F.min("class").alias("first"), F.max("class").alias("last")).where("first <> last").select("key")
-    open_texts = tagged.join(mixed, "key", "left_semi").select("id", "class").distinct()
+    open_texts = _mixed(members, classes).select("id", "class").distinct()
     kind = dict(bags.dtypes)["id"]
     found = bags.join(open_texts, "id").mapInArrow(_runs_of, f"id {kind}, class {kind}, size int, run int")
     found = stage(found, new_dir(spark, "runs"))
